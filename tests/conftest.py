@@ -3,6 +3,7 @@ DuckDB comparison of a Spark result against a plain-SQL statement."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -62,6 +63,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
