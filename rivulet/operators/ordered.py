@@ -24,9 +24,11 @@ def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str],
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("b")).select("b").scalar()
     value = F.col(order_col)
-    # Bucket 0 holds the largest values; bucket ids grow as values fall.
-    above = [F.when(F.element_at(bounds, i + 1) > value, 1).otherwise(0) for i in range(buckets - 1)]
-    bucketed = df.withColumn("_bucket", sum(above[1:], above[0]) if above else F.lit(0))
+    # Bucket 0 holds the largest values; bucket ids grow as values fall.  The
+    # quantile array is projected once per row and searched as a column.
+    bucketed = (df.withColumn("_bounds", bounds)
+                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b > value)))
+                .drop("_bounds"))
     per_bucket = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_b_{v}") for v in value_cols])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

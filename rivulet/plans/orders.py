@@ -17,9 +17,17 @@ from rivulet.sources.tables import read_table
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def decoded_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record of the landed order topic once, decoded and typed."""
-    return decode_orders(read_table(spark, base_dir, "order_messages")).dropDuplicates(RECORD_KEY)
+def decoded_orders(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """Every record of the landed order topic once, decoded and typed.
+
+    Repeated records are exact copies, so a distinct over the record key and
+    the wanted columns removes them: a hash aggregate that combines copies
+    map-side, and only the wanted JSON members are extracted.
+    """
+    decoded = decode_orders(read_table(spark, base_dir, "order_messages"))
+    if columns is not None:
+        decoded = decoded.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    return decoded.distinct()
 
 
 def sales_by_hour(orders: DataFrame) -> DataFrame:
@@ -34,7 +42,8 @@ def sales_by_hour(orders: DataFrame) -> DataFrame:
 
 
 def country_sales_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_by_hour(decoded_orders(spark, base_dir))
+    wanted = ["partition_date", "partition_hour", "order_country_name", "order_amount"]
+    return sales_by_hour(decoded_orders(spark, base_dir, wanted))
 
 
 def order_events_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
