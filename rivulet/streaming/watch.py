@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -12,6 +13,12 @@ class StreamJobFailed(RuntimeError):
     """A query of a multi-query streaming job failed; all were stopped."""
 
 
+def _stop_all(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()
+
+
 def watch(queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
     """Block until every query has finished; fail all when one fails.
 
@@ -21,12 +28,13 @@ def watch(queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
     pending = list(queries)
     while pending:
         for query in list(pending):
-            finished = query.awaitTermination(poll_seconds)
-            error = query.exception()
+            try:
+                finished = query.awaitTermination(poll_seconds)
+                error = query.exception()
+            except StreamingQueryException as err:
+                finished, error = True, err
             if error is not None:
-                for other in queries:
-                    if other.isActive:
-                        other.stop()
+                _stop_all(queries)
                 raise StreamJobFailed(f"query {query.name or query.id} failed: {error}")
             if finished or not query.isActive:
                 pending.remove(query)
