@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.records import decode_profiles
 from rivulet.operators.relational import latest_per_key
+from rivulet.sources.keyed import table_exists
 from rivulet.sources.schemas import PROFILE_FIELDS
 from rivulet.streaming.orders import distinct_records
 
@@ -57,11 +58,40 @@ class KeyedUpsertTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.versions))
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def _latest_rows(self, spark: SparkSession) -> DataFrame:
+        """Latest stored row per key with its order columns: the newest
+        snapshot (if any) plus the versions written after it."""
+        stored = spark.read.parquet(self.versions)
+        cols = [self.key, *self.value_cols, *self.order]
+        if table_exists(spark, self.snapshots):
+            snaps = spark.read.parquet(self.snapshots)
+            upto = snaps.agg(F.max("upto")).scalar()
+            stored = (snaps.where(F.col("upto") == upto).select(*cols)
+                      .unionByName(stored.where(F.col("batch_id") > upto).select(*cols)))
+        return latest_per_key(stored, [self.key], list(self.order),
+                              [*self.value_cols, *self.order])
+
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per key: the fields of its greatest-ordered record."""
-        stored = spark.read.parquet(self.versions)
-        latest = latest_per_key(stored, [self.key], list(self.order), list(self.value_cols))
-        return latest.select(self.key, *self.value_cols)
+        return self._latest_rows(spark).select(self.key, *self.value_cols)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold all versions into a snapshot so later reads start from it.
+
+        Returns the last batch folded in (None when nothing is stored).  The
+        snapshot is written under a new ``upto=N`` folder and only becomes the
+        read base once complete; older folders stay valid.
+        """
+        upto = spark.read.parquet(self.versions).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+        rows = self._latest_rows(spark)
+        rows.write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        return upto
 
 
 def upsert_sink(stream: DataFrame, table: KeyedUpsertTable, checkpoint: str,

@@ -36,3 +36,25 @@ def test_encoded_messages_parse_to_the_flat_fields(spark, data_dir):
         want = {k: _f32(v) for k, v in flat[m.fetch_id].items()
                 if k not in ("fetch_id", "fetched_at") and v is not None}
         assert body == want
+
+
+def test_compaction_keeps_the_current_table(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rivulet.session import run_folder
+    from rivulet.sources.tables import read_table
+    from rivulet.streaming.profiles import KeyedUpsertTable, stream_profiles
+
+    messages = read_table(spark, data_dir, "profile_messages")
+    decoded = stream_profiles(messages).dropDuplicates(["topic", "partition", "offset"])
+    cut = F.col("timestamp") < F.to_timestamp(F.lit("2024-06-15 00:00:00"))
+    plain = KeyedUpsertTable(run_folder(spark, "upsert-plain"))
+    compacted = KeyedUpsertTable(run_folder(spark, "upsert-compacted"))
+    for table in (plain, compacted):
+        table.upsert(decoded.where(cut), 0)
+    assert compacted.compact(spark) == 0
+    for table in (plain, compacted):
+        table.upsert(decoded.where(~cut), 1)
+    assert compacted.compact(spark) == 1
+    a, b = plain.current(spark), compacted.current(spark)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
