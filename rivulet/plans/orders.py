@@ -46,6 +46,36 @@ def country_sales_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_by_hour(decoded_orders(spark, base_dir, wanted))
 
 
+def event_instant(text) -> F.Column:
+    """The event time of an exact ``yyyy-MM-dd HH:mm:ss`` text, read as UTC
+    whatever the session time zone; null for any other text."""
+    def part(start: int, length: int) -> F.Column:
+        return F.substring(text, start, length).cast("int")
+
+    exact = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    return F.when(exact, F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
+                                              part(15, 2), part(18, 2), F.lit("UTC")))
+
+
+def late_events(orders: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per event date and hour: orders, orders with a readable event time,
+    orders that reached the broker more than ``late_after_seconds`` after
+    their event time, and the largest such delay in hours."""
+    delay = (F.unix_micros("timestamp") - F.unix_micros(event_instant(F.col("order_datetime")))) / 1e6
+    late = delay > late_after_seconds
+    return (orders.withColumn("_delay", delay)
+            .groupBy("partition_date", "partition_hour")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count("_delay").alias("timed_orders"),
+                 F.count_if(F.col("_delay") > late_after_seconds).alias("late_orders"),
+                 (F.max(F.when(late, F.col("_delay"))) / 3600.0).alias("max_delay_hours")))
+
+
+def order_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    wanted = ["timestamp", "order_datetime", "partition_date", "partition_hour"]
+    return late_events(decoded_orders(spark, base_dir, wanted))
+
+
 def order_events_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return format_order_events(read_table(spark, base_dir, "orders"),
                                read_table(spark, base_dir, "customer"),
@@ -92,6 +122,17 @@ COUNTRY_SALES_TOTALS_SQL = f"""
 SELECT order_country_name AS country, CAST(sum(order_amount) AS DOUBLE) AS total_sales
 FROM ({DECODED_ORDERS_SQL}) GROUP BY ALL"""
 
+ORDER_LATE_EVENTS_SQL = f"""
+WITH d AS (
+  SELECT partition_date, partition_hour,
+    epoch("timestamp") - epoch(CASE WHEN partition_hour IS NOT NULL
+      THEN timezone('UTC', TRY_STRPTIME(order_datetime, '%Y-%m-%d %H:%M:%S')) END) AS delay
+  FROM ({DECODED_ORDERS_SQL}))
+SELECT partition_date, partition_hour, count(*) AS orders, count(delay) AS timed_orders,
+  count(*) FILTER (WHERE delay > 3600) AS late_orders,
+  max(CASE WHEN delay > 3600 THEN delay END) / 3600.0 AS max_delay_hours
+FROM d GROUP BY ALL"""
+
 ORDER_EVENTS_FROM_ORDERS_SQL = """
 SELECT o_orderkey AS order_id, json_object(
   'order_id', o_orderkey,

@@ -83,6 +83,26 @@ def profile_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.current(spark)
 
 
+def moves(records: DataFrame) -> DataFrame:
+    """Per full name: records, distinct cities, first and last record time and
+    the latest city (by timestamp, partition, offset).  Grouped aggregation
+    only, so a name with very many records still combines partially."""
+    named = records.where(F.col("full_name").isNotNull())
+    order = F.struct("timestamp", "partition", "offset")
+    return (named.groupBy("full_name")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_distinct("city").alias("cities"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+                 F.max_by("city", order).alias("latest_city"))
+            .where(F.col("cities") > 1))
+
+
+def profile_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People whose profile was resent with a different city."""
+    records = job.stream_profiles(read_table(spark, base_dir, "profile_messages"))
+    return moves(records.distinct())
+
+
 FLATTEN_PROFILES_SQL = """
 SELECT fetch_id, fetched_at,
   p.name.title || '. ' || p.name.first || ' ' || p.name.last AS full_name,
@@ -126,3 +146,10 @@ SELECT full_name,
   {", ".join(f'arg_max({c}, (fetched_at, fetch_id)) AS {c}'
              for c in PROFILE_FIELDS if c != "full_name")}
 FROM ({FLATTEN_PROFILES_SQL}) WHERE full_name IS NOT NULL GROUP BY full_name"""
+
+PROFILE_MOVES_SQL = f"""
+SELECT full_name, count(*) AS records, count(DISTINCT city) AS cities,
+  min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+  arg_max(city, ("timestamp", "partition", "offset")) AS latest_city
+FROM ({PROFILE_STREAM_DECODE_SQL}) WHERE full_name IS NOT NULL
+GROUP BY full_name HAVING count(DISTINCT city) > 1"""

@@ -48,3 +48,9 @@ def test_decoding_edge_values(spark):
     assert out[2].partition_date is None and out[2].partition_hour is None
     assert out[3].order_id is None and out[3].order_country_name is None
     assert str(out[4].order_amount) == "3.46" and out[4].partition_hour is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_events_match_sql(spark, folder):
+    base = os.path.join(data_root(), folder)
+    assert_same_rows(orders.order_late_events(spark, base), duck(base), orders.ORDER_LATE_EVENTS_SQL)

@@ -12,6 +12,7 @@ CASES = [
     (profiles.profile_stream_decode, profiles.PROFILE_STREAM_DECODE_SQL),
     (profiles.profile_latest_upsert, profiles.PROFILE_LATEST_UPSERT_SQL),
     (profiles.profile_ingest, profiles.PROFILE_INGEST_SQL),
+    (profiles.profile_moves, profiles.PROFILE_MOVES_SQL),
 ]
 
 
