@@ -93,12 +93,17 @@ def grid(space: Mapping[str, Sequence]) -> list[dict]:
 
 
 def tune(estimator, space: Mapping[str, Sequence], train: DataFrame, train_ratio: float = 0.8,
-         seed: int = SEED, parallelism: int = 8):
+         seed: int = SEED, parallelism: int | None = None):
     """Train-validation split over every candidate, choosing by weighted F1.
 
-    Returns the fitted split model and ``(candidate, validation_f1)`` pairs;
-    candidates are fitted ``parallelism`` at a time.
+    Returns the fitted split model and ``(candidate, validation_f1)`` pairs.
+    Candidates are fitted ``parallelism`` at a time; by default three per
+    task slot up to 32, because a tree fit on a modest training set waits on
+    job scheduling per tree level more than it computes.
     """
+    if parallelism is None:
+        slots = train.sparkSession.sparkContext.defaultParallelism
+        parallelism = max(4, min(32, 3 * slots))
     builder = ParamGridBuilder()
     for name, values in space.items():
         builder = builder.addGrid(estimator.getParam(name), list(values))
