@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import ensure_checkpoint_dir
+
 
 def history_class(rated_count) -> F.Column:
     """Smallest power-of-two exponent g with 2^g >= rated_count."""
@@ -30,6 +32,10 @@ def recommend_unseen(model, users: DataFrame, rated: DataFrame, n: int,
     history = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_rated"))
     served = users.join(history, user_col, "left").fillna(0, ["_rated"]) \
         .withColumn("_class", history_class(F.col("_rated")))
+    # One row per served user, reused once per class: write it to the shared
+    # checkpoint folder instead of recomputing the join for every class.
+    ensure_checkpoint_dir(served.sparkSession)
+    served = served.checkpoint(eager=True)
     classes = sorted(r["_class"] for r in served.select("_class").distinct().collect())
     candidates = None
     for g in classes:
