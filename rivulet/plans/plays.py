@@ -45,20 +45,24 @@ def flatten_plays(spark: SparkSession, base_dir: str) -> DataFrame:
         "pull_id", "account_id", "position", "song_name", "artist_name", "played_at", "timestamp")
 
 
-def distinct_plays(items: DataFrame) -> DataFrame:
-    """One row per (account_id, played_at); copies of a play are identical."""
-    return items.dropDuplicates(PLAY_KEY)
+def distinct_plays(items: DataFrame, cols=("song_name", "artist_name", "timestamp")) -> DataFrame:
+    """One row per (account_id, played_at) with the given play columns.
+
+    Every copy of a play carries the same track, so a distinct over the key
+    and those columns is a hash aggregate that merges copies map-side.
+    """
+    return items.select(*PLAY_KEY, *cols).distinct()
 
 
 def recent(items: DataFrame, as_of: str, days: int) -> DataFrame:
-    return distinct_plays(filter_lookback(items, played_instant(F.col("played_at")), as_of, days))
+    window = filter_lookback(items, played_instant(F.col("played_at")), as_of, days)
+    return distinct_plays(window, ("song_name", "artist_name"))
 
 
 def recent_plays(spark: SparkSession, base_dir: str, as_of: str = "2024-06-30T00:00:00Z",
                  days: int = 1) -> DataFrame:
     """Distinct plays of the day before ``as_of``."""
-    items = flatten_items(load_pulls(spark, base_dir))
-    return recent(items, as_of, days).select("account_id", "played_at", "song_name", "artist_name")
+    return recent(flatten_items(load_pulls(spark, base_dir)), as_of, days)
 
 
 def play_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,7 +83,8 @@ def artist_counts(plays: DataFrame) -> DataFrame:
 
 
 def daily_artist_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return artist_counts(distinct_plays(flatten_items(load_pulls(spark, base_dir))))
+    plays = distinct_plays(flatten_items(load_pulls(spark, base_dir)), ("artist_name", "timestamp"))
+    return artist_counts(plays)
 
 
 def top_artist(counts: DataFrame) -> DataFrame:
