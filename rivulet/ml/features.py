@@ -78,3 +78,9 @@ def split_by_bucket(df: DataFrame, key: Column, train_share: int = 70) -> tuple[
     """Disjoint train/test parts by hash bucket (< train_share is train)."""
     b = holdout_bucket(key)
     return df.where(b < train_share), df.where(b >= train_share)
+
+
+def feature_pipeline(df: DataFrame, stages: Sequence) -> DataFrame:
+    """Fit a chain of feature stages on ``df`` and apply it."""
+    from pyspark.ml import Pipeline
+    return Pipeline(stages=list(stages)).fit(df).transform(df)

@@ -94,12 +94,45 @@ class ChangelogWriter:
          .partitionBy("batch_no").parquet(self.path))
 
 
+@dataclass
+class JdbcChangelogWriter:
+    """``foreachBatch`` handler appending a batch of running totals to a JDBC
+    table ``(batch_no, label, total_sales)``.
+
+    A JDBC append commits per task, so a failed batch can be half written;
+    on replay only the labels of this batch that are not stored yet are
+    appended (null labels compare equal).  Reads use
+    ``pushDownPredicate=false`` so the batch filter runs in Spark whatever
+    the database's string types are.
+    """
+    url: str
+    table: str
+    properties: dict
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(F.lit(batch_id).cast("int").alias("batch_no"),
+                            F.col("label").cast("string").alias("label"),
+                            F.col("total").cast("double").alias("total_sales"))
+        try:
+            stored = (spark.read.option("pushDownPredicate", "false")
+                      .jdbc(self.url, self.table, properties=self.properties)
+                      .where(F.col("batch_no") == batch_id).select("label"))
+            rows = rows.join(stored, rows["label"].eqNullSafe(stored["label"]), "left_anti")
+        except Exception as err:
+            if "not exist" not in str(err).lower() and "not found" not in str(err).lower():
+                raise
+        rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+
+
 def changelog_sink(totals: DataFrame, path: str, checkpoint: str,
-                   trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, name: str | None = None,
+                   handler=None) -> StreamingQuery:
     """Emit, per micro-batch, the cumulative totals of only the keys the
-    batch touched (update mode), appended to a changelog by batch number."""
+    batch touched (update mode), appended to a changelog by batch number.
+    ``handler`` replaces the Parquet changelog (e.g. a JdbcChangelogWriter)."""
     writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(ChangelogWriter(path))
+              .foreachBatch(handler or ChangelogWriter(path))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
