@@ -4,8 +4,9 @@ Scoring all items for all users is inherent to the task, but materialising
 users x items rows is not: MLlib's blocked top-k keeps only k candidates per
 user.  To stay exact after removing rated items, a user needs k = n +
 (number of items they rated).  Users are grouped by history length in powers
-of two, and each group asks for n plus its bound, so a user with thousands of
-ratings does not raise k for everyone else.
+of two (all light histories in one group, as one scoring pass with a larger k
+costs less than several passes), and each group asks for n plus its bound, so
+a user with thousands of ratings does not raise k for everyone else.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 from rivulet.session import ensure_checkpoint_dir
 
 
-def history_class(rated_count) -> F.Column:
-    """Smallest power-of-two exponent g with 2^g >= rated_count."""
-    return F.ceil(F.log2(F.greatest(rated_count, F.lit(1)).cast("double"))).cast("int")
+def history_class(rated_count, light_exponent: int = 8) -> F.Column:
+    """Smallest power-of-two exponent g with 2^g >= rated_count, but at
+    least ``light_exponent``: all light histories share one class, since one
+    scoring pass with a somewhat larger k is cheaper than several passes."""
+    exact = F.ceil(F.log2(F.greatest(rated_count, F.lit(1)).cast("double"))).cast("int")
+    return F.greatest(exact, F.lit(light_exponent))
 
 
 def recommend_unseen(model, users: DataFrame, rated: DataFrame, n: int,
-                     user_col: str, item_col: str) -> DataFrame:
+                     user_col: str, item_col: str, light_exponent: int = 8) -> DataFrame:
     """Top ``n`` unrated items per user: ``(user, rank, item, score)``.
 
     ``users`` lists the users to serve (one row each); ``rated`` holds the
@@ -31,7 +35,7 @@ def recommend_unseen(model, users: DataFrame, rated: DataFrame, n: int,
     """
     history = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_rated"))
     served = users.join(history, user_col, "left").fillna(0, ["_rated"]) \
-        .withColumn("_class", history_class(F.col("_rated")))
+        .withColumn("_class", history_class(F.col("_rated"), light_exponent))
     # One row per served user, reused once per class: write it to the shared
     # checkpoint folder instead of recomputing the join for every class.
     ensure_checkpoint_dir(served.sparkSession)
