@@ -35,13 +35,11 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
     session = build_session("local[8]", "rivulet-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None) and \
             not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rivulet-tests-"))
-    del extra
     yield session
     session.stop()
 
