@@ -76,6 +76,20 @@ def order_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_events(decoded_orders(spark, base_dir, wanted))
 
 
+def resent_orders(orders: DataFrame) -> DataFrame:
+    """Orders delivered under more than one offset: how many records carry
+    the order id and the first and last broker time among them."""
+    return (orders.where(F.col("order_id").isNotNull())
+            .groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.min("timestamp").alias("first_sent"), F.max("timestamp").alias("last_sent"))
+            .where(F.col("deliveries") > 1))
+
+
+def order_resent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return resent_orders(decoded_orders(spark, base_dir, ["order_id", "timestamp"]))
+
+
 def order_events_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return format_order_events(read_table(spark, base_dir, "orders"),
                                read_table(spark, base_dir, "customer"),
@@ -133,6 +147,10 @@ SELECT partition_date, partition_hour, count(*) AS orders, count(delay) AS timed
   max(CASE WHEN delay > 3600 THEN delay END) / 3600.0 AS max_delay_hours
 FROM d GROUP BY ALL"""
 
+ORDER_RESENT_ORDERS_SQL = f"""
+SELECT order_id, count(*) AS deliveries, min("timestamp") AS first_sent, max("timestamp") AS last_sent
+FROM ({DECODED_ORDERS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
 ORDER_EVENTS_FROM_ORDERS_SQL = """
 SELECT o_orderkey AS order_id, json_object(
   'order_id', o_orderkey,

@@ -54,3 +54,10 @@ def test_decoding_edge_values(spark):
 def test_late_events_match_sql(spark, folder):
     base = os.path.join(data_root(), folder)
     assert_same_rows(orders.order_late_events(spark, base), duck(base), orders.ORDER_LATE_EVENTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resent_orders_match_sql(spark, folder):
+    base = os.path.join(data_root(), folder)
+    assert_same_rows(orders.order_resent_orders(spark, base), duck(base),
+                     orders.ORDER_RESENT_ORDERS_SQL)
