@@ -141,18 +141,25 @@ QUESTIONS = {
 }
 
 
+# Questions whose answer size is bounded by a limit, a single aggregate row
+# or one country's years, so packing the answer into one value stays small.
+BOUNDED_ANSWERS = {"country_year_range", "country_series", "in_list_year", "top_year",
+                   "lowest_positive", "shortest_names", "longest_names", "year_total",
+                   "country_average", "country_count", "count_above", "pair_total"}
+
+
 def sql_session(df: DataFrame) -> DataFrame:
     """Answer every question in one job: ``(question, answer_rows, answer)``.
 
-    ``answer`` holds the answer rows as a JSON array for the small answers and
-    is null for the row-per-input one (name_length), whose size grows with the
-    table; the rows are aggregated on the executors, never collected.
+    ``answer`` holds the answer rows as a JSON array for questions whose
+    answer size is bounded; for the others, whose answers grow with the table,
+    only the row count is reported.  Nothing is collected to the driver.
     """
     parts = []
     for name, question in QUESTIONS.items():
         ans = question(df)
         packed = F.to_json(F.collect_list(F.struct(*ans.columns)))
-        answer = F.lit(None).cast("string") if name == "name_length" else packed
+        answer = packed if name in BOUNDED_ANSWERS else F.lit(None).cast("string")
         parts.append(ans.agg(F.count(F.lit(1)).alias("answer_rows"), answer.alias("answer"))
                      .select(F.lit(name).alias("question"), "answer_rows", "answer"))
     out = parts[0]
