@@ -25,13 +25,13 @@ def history_class(rated_count, light_exponent: int = 8) -> F.Column:
     return F.greatest(exact, F.lit(light_exponent))
 
 
-def recommend_unseen(model, users: DataFrame, rated: DataFrame, n: int,
-                     user_col: str, item_col: str, light_exponent: int = 8) -> DataFrame:
-    """Top ``n`` unrated items per user: ``(user, rank, item, score)``.
+def unseen_candidates(model, users: DataFrame, rated: DataFrame, n: int,
+                      user_col: str, item_col: str, light_exponent: int = 8) -> DataFrame:
+    """Scored unrated items per user: ``(user, item, score)``, holding at least
+    every item that can rank in the user's top ``n`` unrated items.
 
     ``users`` lists the users to serve (one row each); ``rated`` holds the
-    distinct ``(user, item)`` pairs that must not be recommended.  Ranks follow
-    scores descending, ties by item ascending.
+    distinct ``(user, item)`` pairs that must not be recommended.
     """
     history = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_rated"))
     served = users.join(history, user_col, "left").fillna(0, ["_rated"]) \
@@ -49,8 +49,22 @@ def recommend_unseen(model, users: DataFrame, rated: DataFrame, n: int,
             user_col, F.col(f"_r.{item_col}").alias(item_col),
             F.col("_r.rating").cast("double").alias("score"))
         candidates = part if candidates is None else candidates.unionByName(part)
-    unseen = candidates.join(rated, [user_col, item_col], "left_anti")
-    order = Window.partitionBy(user_col).orderBy(F.col("score").desc(), F.col(item_col).asc())
-    return (unseen.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= n)
-            .select(user_col, "rank", item_col, "score"))
+    return candidates.join(rated, [user_col, item_col], "left_anti")
+
+
+def top_n_per_user(candidates: DataFrame, n: int, user_col: str, tie_col: str) -> DataFrame:
+    """Keep each user's ``n`` best candidates, ranked 1..n by score
+    descending, ties by ``tie_col`` ascending.  A user's candidate list is
+    bounded by n plus their history, so the per-user window stays small."""
+    order = Window.partitionBy(user_col).orderBy(F.col("score").desc(), F.col(tie_col).asc())
+    return (candidates.withColumn("rank", F.row_number().over(order).cast("int"))
+            .where(F.col("rank") <= n))
+
+
+def recommend_unseen(model, users: DataFrame, rated: DataFrame, n: int,
+                     user_col: str, item_col: str, light_exponent: int = 8) -> DataFrame:
+    """Top ``n`` unrated items per user: ``(user, rank, item, score)``; ties
+    by item id ascending."""
+    candidates = unseen_candidates(model, users, rated, n, user_col, item_col, light_exponent)
+    return top_n_per_user(candidates, n, user_col, item_col).select(
+        user_col, "rank", item_col, "score")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.records import md5_bucket
 from rivulet.ml.models import SEED
-from rivulet.ml.recommend import recommend_unseen
+from rivulet.ml.recommend import top_n_per_user, unseen_candidates
 from rivulet.operators.relational import top_k
 from rivulet.session import run_folder
 from rivulet.sources.schemas import MOVIE_RATINGS
@@ -87,11 +87,13 @@ def ratings_als_heldout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommendations(model, indexer, data: DataFrame, train: DataFrame, n: int = 5) -> DataFrame:
+    """Top ``n`` unrated titles of every training user, ties by title text."""
     users = train.select("user").distinct()
     rated = data.select("user", "item").distinct()
-    recs = recommend_unseen(model, users, rated, n, "user", "item")
+    candidates = unseen_candidates(model, users, rated, n, "user", "item")
     decode = IndexToString(inputCol="item_d", outputCol="title", labels=indexer.labels)
-    return decode.transform(recs.withColumn("item_d", F.col("item").cast("double"))).select(
+    titled = decode.transform(candidates.withColumn("item_d", F.col("item").cast("double")))
+    return top_n_per_user(titled, n, "user", "title").select(
         F.col("user").cast("bigint").alias("userId"), "rank", "title", "score")
 
 

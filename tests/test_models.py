@@ -103,3 +103,26 @@ def test_recommendations_are_unrated_and_ranked(spark, data_dir):
 def test_als_heldout_reports_scored_rows(spark, data_dir):
     row = ratings.ratings_als_heldout(spark, data_dir).first()
     assert row.n_test > 0 and row.rmse > 0 and row.baseline_rmse > 0
+
+
+def test_recommendations_equal_brute_force_scoring(spark, data_dir):
+    _, indexer, data, train, _ = ratings._setup(spark, data_dir)
+    model = ratings.fit_als(train)
+    got = ratings.recommendations(model, indexer, data, train).toPandas()
+    users = model.userFactors.toPandas()
+    items = model.itemFactors.toPandas()
+    u = np.stack(users.features.to_numpy()).astype(np.float64)
+    v = np.stack(items.features.to_numpy()).astype(np.float64)
+    scores = u @ v.T
+    item_pos = {item: j for j, item in enumerate(items.id)}
+    rated = data.select("user", "item").distinct().toPandas()
+    user_pos = {user: i for i, user in enumerate(users.id)}
+    for r in rated.itertuples():
+        if r.user in user_pos and r.item in item_pos:
+            scores[user_pos[r.user], item_pos[r.item]] = -np.inf
+    served = set(train.select("user").distinct().toPandas().user)
+    assert set(got.userId) == served
+    for user, grp in got.groupby("userId"):
+        row = np.sort(scores[user_pos[user]])[::-1]
+        best = row[np.isfinite(row)][:5]
+        assert np.allclose(np.sort(grp.score.to_numpy())[::-1], best, atol=1e-4)
