@@ -43,3 +43,21 @@ def test_recode_touches_one_column_only(spark):
     out = P.full_features(df).first()
     assert out.Age == 22.0
     assert df.select("Cabin").first().Cabin == "Mlle"
+
+
+def test_metrics_agree_with_mllib_evaluators(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    df = P.load_passengers(spark, data_dir)
+    rule = df.select(F.col("Survived").cast("double").alias("label"),
+                     F.when(F.col("Sex") == "female", 1.0).otherwise(0.0).alias("prediction"))
+    ours = P.gender_rule_metrics(spark, data_dir).first()
+    for name, metric in (("accuracy", "accuracy"), ("weighted_precision", "weightedPrecision"),
+                         ("weighted_recall", "weightedRecall"), ("weighted_f1", "f1")):
+        theirs = MulticlassClassificationEvaluator(metricName=metric).evaluate(rule)
+        assert ours[name] == pytest.approx(theirs, abs=1e-9)
+    scored = df.where("Fare IS NOT NULL").select(
+        F.col("Survived").cast("double").alias("label"), F.col("Fare").alias("rawPrediction"))
+    auc = BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+    assert P.fare_roc_auc(spark, data_dir).first().auc == pytest.approx(auc, abs=1e-9)
