@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import md5_bucket
@@ -84,3 +84,25 @@ def feature_pipeline(df: DataFrame, stages: Sequence) -> DataFrame:
     """Fit a chain of feature stages on ``df`` and apply it."""
     from pyspark.ml import Pipeline
     return Pipeline(stages=list(stages)).fit(df).transform(df)
+
+
+def frequency_index(df: DataFrame, col: str, out: str, count_col: str = "count") -> DataFrame:
+    """One row per distinct value of ``col`` with its row count and a 0-based
+    index by count descending, ties by value ascending (binary order).
+
+    Unlike a fitted string indexer nothing reaches the driver, so it suits
+    columns with millions of distinct values: counts are range-partitioned in
+    index order, each partition numbers its rows, and a table of partition
+    sizes (one row per partition, so bounded) is broadcast to add each
+    partition's offset.
+    """
+    order = [F.col(count_col).desc(), F.col(col).asc()]
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
+    ranged = counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_part").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.row_number().over(local) - 1).cast("double"))
+            .select(col, count_col, out))

@@ -7,12 +7,12 @@ Items are titles (different movies sharing a title are one item); users are
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import md5_bucket
+from rivulet.ml.features import frequency_index
 from rivulet.ml.models import SEED
 from rivulet.ml.recommend import top_n_per_user, unseen_candidates
 from rivulet.operators.relational import top_k
@@ -27,17 +27,14 @@ def load_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movie_ratings", MOVIE_RATINGS)
 
 
-def title_indexer(ratings: DataFrame):
-    """Titles numbered from 0 by rating count, ties by title (binary order).
-    The fit collects one count per distinct title, not the ratings."""
-    return StringIndexer(inputCol="title", outputCol="title_index",
-                         stringOrderType="frequencyDesc").fit(ratings)
+def title_index(ratings: DataFrame) -> DataFrame:
+    """Titles numbered from 0 by rating count, ties by title (binary order):
+    ``(title, ratings, title_index)``, computed without the driver."""
+    return frequency_index(ratings, "title", "title_index", "ratings")
 
 
 def title_frequency_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    ratings = load_ratings(spark, base_dir)
-    counts = ratings.groupBy("title").agg(F.count(F.lit(1)).alias("ratings"))
-    return title_indexer(ratings).transform(counts)
+    return title_index(load_ratings(spark, base_dir))
 
 
 def user_id_int(col: str = "userId") -> F.Column:
@@ -47,10 +44,11 @@ def user_id_int(col: str = "userId") -> F.Column:
         F.raise_error(F.concat(F.lit("userId out of ALS id range: "), c.cast("string"))))
 
 
-def prepared(ratings: DataFrame, indexer) -> DataFrame:
+def prepared(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Ratings with 32-bit user and item ids and their split bucket."""
     key = F.concat_ws(":", F.col("userId").cast("string"), F.col("movieId").cast("string"),
                       F.col("timestamp").cast("string"))
-    return (indexer.transform(ratings)
+    return (ratings.join(titles.select("title", "title_index"), "title")
             .withColumns({"user": user_id_int(), "item": F.col("title_index").cast("int"),
                           "bucket": md5_bucket(key)}))
 
@@ -75,10 +73,10 @@ def heldout_error(model, train: DataFrame, test: DataFrame) -> DataFrame:
 
 def _setup(spark: SparkSession, base_dir: str):
     ratings = load_ratings(spark, base_dir)
-    indexer = title_indexer(ratings)
-    data = prepared(ratings, indexer).persist()
+    titles = title_index(ratings).persist()
+    data = prepared(ratings, titles).persist()
     train, test = data.where("bucket < 75"), data.where("bucket >= 75")
-    return ratings, indexer, data, train, test
+    return ratings, titles, data, train, test
 
 
 def ratings_als_heldout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,30 +84,32 @@ def ratings_als_heldout(spark: SparkSession, base_dir: str) -> DataFrame:
     return heldout_error(fit_als(train), train, test)
 
 
-def recommendations(model, indexer, data: DataFrame, train: DataFrame, n: int = 5) -> DataFrame:
-    """Top ``n`` unrated titles of every training user, ties by title text."""
+def recommendations(model, titles: DataFrame, data: DataFrame, train: DataFrame,
+                    n: int = 5) -> DataFrame:
+    """Top ``n`` unrated titles of every training user, ties by title text;
+    item ids are decoded by a join with the title index."""
     users = train.select("user").distinct()
     rated = data.select("user", "item").distinct()
     candidates = unseen_candidates(model, users, rated, n, "user", "item")
-    decode = IndexToString(inputCol="item_d", outputCol="title", labels=indexer.labels)
-    titled = decode.transform(candidates.withColumn("item_d", F.col("item").cast("double")))
+    names = titles.select(F.col("title_index").cast("int").alias("item"), "title")
+    titled = candidates.join(names, "item")
     return top_n_per_user(titled, n, "user", "title").select(
         F.col("user").cast("bigint").alias("userId"), "rank", "title", "score")
 
 
 def recommend_unseen_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, indexer, data, train, _ = _setup(spark, base_dir)
-    return recommendations(fit_als(train), indexer, data, train)
+    _, titles, data, train, _ = _setup(spark, base_dir)
+    return recommendations(fit_als(train), titles, data, train)
 
 
 def title_recommendation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index, fit, report held-out error (written beside the output) and
     recommend five unrated titles to every training user."""
     report = run_folder(spark, "title-recommendation")
-    _, indexer, data, train, test = _setup(spark, base_dir)
+    _, titles, data, train, test = _setup(spark, base_dir)
     model = fit_als(train)
     heldout_error(model, train, test).write.parquet(f"{report}/heldout_error")
-    return recommendations(model, indexer, data, train)
+    return recommendations(model, titles, data, train)
 
 
 def unseen_titles(spark: SparkSession, base_dir: str, users: int = 5) -> DataFrame:

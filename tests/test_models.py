@@ -106,9 +106,9 @@ def test_als_heldout_reports_scored_rows(spark, data_dir):
 
 
 def test_recommendations_equal_brute_force_scoring(spark, data_dir):
-    _, indexer, data, train, _ = ratings._setup(spark, data_dir)
+    _, titles, data, train, _ = ratings._setup(spark, data_dir)
     model = ratings.fit_als(train)
-    got = ratings.recommendations(model, indexer, data, train).toPandas()
+    got = ratings.recommendations(model, titles, data, train).toPandas()
     users = model.userFactors.toPandas()
     items = model.itemFactors.toPandas()
     u = np.stack(users.features.to_numpy()).astype(np.float64)
