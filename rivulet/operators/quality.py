@@ -7,8 +7,11 @@ listener's many responses spread over tasks like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def play_fields(item: Column) -> dict[str, Column]:
@@ -52,3 +55,52 @@ def gate(items: Column) -> dict[str, Column]:
         "failed_check": (F.when(~ne, F.lit("not_empty")).when(~uk, F.lit("unique_key"))
                          .when(~nn, F.lit("no_nulls"))),
     }
+
+
+class QualityGateFailed(RuntimeError):
+    """A hard data-quality check failed (repeated key or missing value)."""
+
+
+def _missing(df: DataFrame, name: str) -> Column:
+    c = F.col(f"`{name}`")
+    floating = isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
+    return (c.isNull() | F.isnan(c)) if floating else c.isNull()
+
+
+def quality_report(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Three checks of a whole table, in order: ``not_empty`` (soft),
+    ``unique_key`` and ``no_nulls`` (hard), as ``(check, passed, failing)``.
+
+    One aggregation over the table counts rows and rows with a missing value
+    (null, or NaN in floating columns); one grouped aggregation on the key,
+    combined map-side, counts keys seen more than once.  Only the three-row
+    report is small; nothing is collected.
+    """
+    any_missing = F.lit(False)
+    for name in df.columns:
+        any_missing = any_missing | _missing(df, name)
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_missing).alias("incomplete"))
+    repeated = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                .agg(F.count(F.lit(1)).alias("repeated_keys")))
+    summary = totals.select(F.struct("rows", "incomplete").alias("t")).select("t.*") \
+        .withColumn("repeated_keys", repeated.scalar())
+    return summary.select(F.inline(F.array(
+        F.struct(F.lit("not_empty").alias("check"), (F.col("rows") > 0).alias("passed"),
+                 F.lit(0).cast("bigint").alias("failing")),
+        F.struct(F.lit("unique_key").alias("check"), (F.col("repeated_keys") == 0).alias("passed"),
+                 F.col("repeated_keys").alias("failing")),
+        F.struct(F.lit("no_nulls").alias("check"), (F.col("incomplete") == 0).alias("passed"),
+                 F.col("incomplete").alias("failing")))))
+
+
+def enforce(report: DataFrame) -> bool:
+    """Act on a quality report: False when the table is empty (skip the
+    load), raise QualityGateFailed on the first failed hard check, else True."""
+    verdict = {r["check"]: (r["passed"], r["failing"]) for r in report.collect()}
+    if not verdict["not_empty"][0]:
+        return False
+    for check in ("unique_key", "no_nulls"):
+        passed, failing = verdict[check]
+        if not passed:
+            raise QualityGateFailed(f"{check} failed for {failing} rows or keys")
+    return True

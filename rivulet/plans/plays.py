@@ -116,7 +116,7 @@ class LoadResult:
     appended: DataFrame
 
 
-def load_play_history(pulls: DataFrame, target: str) -> LoadResult:
+def load_play_history(pulls: DataFrame, target: str, strict: bool = False) -> LoadResult:
     """Validate landed pulls and load them into keyed plays and daily counts.
 
     Items at or before a pull's cursor (``after_ms``) are dropped; each pull
@@ -124,7 +124,9 @@ def load_play_history(pulls: DataFrame, target: str) -> LoadResult:
     a repeated played_at or a null field are rejected whole and reported.
     Loadable plays keep one row per key, from the earliest pull, and only keys
     not stored yet are appended, so re-running a load adds nothing.  Daily
-    counts are then rebuilt from all stored plays.
+    counts are then rebuilt from all stored plays.  With ``strict`` a pull
+    that fails a hard check stops the load with QualityGateFailed before
+    anything is written.
     """
     spark = pulls.sparkSession
     plays_path, daily_path = f"{target}/plays", f"{target}/daily_counts"
@@ -138,6 +140,11 @@ def load_play_history(pulls: DataFrame, target: str) -> LoadResult:
     judged = pulls.select("pull_id", "account_id", "pulled_at", kept.alias("kept")).select(
         "*", *[v.alias(k) for k, v in checks.items()])
     rejected = judged.where(~F.col("loadable")).select("pull_id", "account_id", "failed_check")
+    if strict:
+        hard = rejected.where(F.col("failed_check") != "not_empty").limit(1).collect()
+        if hard:
+            raise quality.QualityGateFailed(
+                f"pull {hard[0]['pull_id']} failed {hard[0]['failed_check']}")
 
     fields = quality.play_fields(F.col("_item"))
     candidates = (judged.where("loadable")

@@ -55,3 +55,29 @@ def test_overlapping_loads_equal_one_load_of_the_union(spark, data_dir):
     assert split.select("account_id", "played_at").exceptAll(
         whole.select("account_id", "played_at")).count() == 0
     assert split.count() == whole.count()
+
+
+def test_table_quality_report_and_enforcement(spark):
+    from rivulet.operators.quality import QualityGateFailed, enforce, quality_report
+    schema = "played_at string, song string, score double"
+    good = spark.createDataFrame([("a", "x", 1.0), ("b", "y", 2.0)], schema)
+    dup = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 2.0)], schema)
+    nan = spark.createDataFrame([("a", "x", float("nan")), ("b", None, 2.0)], schema)
+    empty = spark.createDataFrame([], schema)
+    report = {r.check: (r.passed, r.failing) for r in quality_report(nan, ["played_at"]).collect()}
+    assert report == {"not_empty": (True, 0), "unique_key": (True, 0), "no_nulls": (False, 2)}
+    assert enforce(quality_report(good, ["played_at"])) is True
+    assert enforce(quality_report(empty, ["played_at"])) is False
+    with pytest.raises(QualityGateFailed, match="unique_key"):
+        enforce(quality_report(dup, ["played_at"]))
+    with pytest.raises(QualityGateFailed, match="no_nulls"):
+        enforce(quality_report(nan, ["played_at"]))
+
+
+def test_strict_load_stops_on_a_hard_failure(spark, data_dir):
+    from rivulet.operators.quality import QualityGateFailed
+    gate = plays.play_quality_gate(spark, data_dir)
+    assert gate.where("not_empty AND NOT loadable").count() > 0
+    with pytest.raises(QualityGateFailed):
+        plays.load_play_history(plays.load_pulls(spark, data_dir),
+                                run_folder(spark, "play-strict-test"), strict=True)
