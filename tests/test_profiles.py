@@ -59,3 +59,31 @@ def test_compaction_keeps_the_current_table(spark, data_dir):
     assert compacted.compact(spark) == 1
     a, b = plain.current(spark), compacted.current(spark)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_flatten_profile_edge_values(spark):
+    from rivulet.functions.records import flatten_profiles
+    from rivulet.sources.schemas import PROFILE_FETCHES
+
+    def person(title, first, last, postcode, lat):
+        # Made-up people; only the shape of the record matters here.
+        return {"gender": "female", "name": {"title": title, "first": first, "last": last},
+                "location": {"street": {"number": 7, "name": "Øster Allé"}, "city": "Åby",
+                             "state": None, "country": "Danmark", "postcode": postcode,
+                             "coordinates": {"latitude": lat, "longitude": "10.5"},
+                             "timezone": None},
+                "email": "x@example.org", "login": None, "dob": None, "phone": None, "nat": None}
+    rows = [
+        (1, None, [person("Ms", "Åse", "Øby", "01234", "55.1")], None),
+        (2, None, [person("Mr", None, "Lund", "SW1A 1AA", "north")], None),
+        (3, None, [], None),
+        (4, None, [person("Dr", "Ib", "Kro", "99999999999", "-0.5"),
+                   person("Mx", "Second", "Person", "1", "1")], None),
+    ]
+    df = spark.createDataFrame(rows, PROFILE_FETCHES)
+    out = {r.fetch_id: r for r in flatten_profiles(df).collect()}
+    assert set(out) == {1, 2, 4}
+    assert out[1].full_name == "Ms. Åse Øby" and out[1].postcode == 1234
+    assert out[1].location == "7, Øster Allé" and abs(out[1].latitude - 55.1) < 1e-5
+    assert out[2].full_name is None and out[2].postcode is None and out[2].latitude is None
+    assert out[4].full_name == "Dr. Ib Kro" and out[4].postcode is None
