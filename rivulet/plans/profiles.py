@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.records import encode_profiles, flatten_profiles as flatten_fetches
 from rivulet.session import run_folder
+from rivulet.sources.keyed import table_exists
 from rivulet.sources.messages import landed_topic_stream, message_sink, message_source
 from rivulet.sources.schemas import PROFILE_FETCHES, PROFILE_FIELDS
 from rivulet.sources.tables import read_table
@@ -56,11 +57,16 @@ def publish_profiles(fetches: DataFrame, topic_location: str, fmt: str = "files"
 
     The fetch time is the record time and the fetch id its offset, so records
     order by fetch time, ties by fetch id; one name always maps to one topic
-    partition.
+    partition.  With the file-backed topic, fetches already published are
+    skipped, so publishing a grown set of responses adds only the new ones.
     """
+    spark = fetches.sparkSession
     flat = flatten_fetches(fetches)
     messages = encode_profiles(flat).join(
         flat.select("fetch_id", "fetched_at", "full_name"), "fetch_id")
+    if fmt == "files" and table_exists(spark, topic_location):
+        sent = spark.read.parquet(topic_location).select(F.col("offset").alias("fetch_id"))
+        messages = messages.join(sent, "fetch_id", "left_anti")
     message_sink(messages.select("key", "value", F.col("full_name").alias("partition_key"),
                                  F.col("fetched_at").alias("timestamp"),
                                  F.col("fetch_id").alias("offset")),

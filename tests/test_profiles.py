@@ -87,3 +87,20 @@ def test_flatten_profile_edge_values(spark):
     assert out[1].location == "7, Øster Allé" and abs(out[1].latitude - 55.1) < 1e-5
     assert out[2].full_name is None and out[2].postcode is None and out[2].latitude is None
     assert out[4].full_name == "Dr. Ib Kro" and out[4].postcode is None
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rivulet.session import run_folder
+    from tests.conftest import rows_of
+
+    fetches = profiles.load_fetches(spark, data_dir)
+    root = run_folder(spark, "ingest-resume")
+    early = fetches.where(F.col("fetched_at") < F.to_timestamp(F.lit("2024-06-15 00:00:00")))
+    profiles.ingest_profiles(early, root)
+    table = profiles.ingest_profiles(fetches, root)
+    topic = spark.read.parquet(f"{root}/topic")
+    assert topic.count() == topic.select("offset").distinct().count()
+    want = duck(data_dir).execute(profiles.PROFILE_INGEST_SQL).fetchall()
+    assert rows_of([tuple(r) for r in table.current(spark).collect()], 4) == rows_of(want, 4)
