@@ -126,3 +126,35 @@ def test_recommendations_equal_brute_force_scoring(spark, data_dir):
         row = np.sort(scores[user_pos[user]])[::-1]
         best = row[np.isfinite(row)][:5]
         assert np.allclose(np.sort(grp.score.to_numpy())[::-1], best, atol=1e-4)
+
+
+def test_four_model_job_beats_majority_class(spark, data_dir):
+    out = {r.model: r for r in survival.survival_classification_job(spark, data_dir).collect()}
+    assert set(out) == {"ridge", "lasso", "forest", "boosted"}
+    _, test = survival.basic_parts(spark, data_dir)
+    shares = test.groupBy("Survived").count().toPandas()
+    majority = shares["count"].max() / shares["count"].sum()
+    for r in out.values():
+        assert r.n_test == shares["count"].sum() and r.accuracy > majority
+
+
+def test_tuned_models_beat_fare_alone(spark, data_dir):
+    from rivulet.operators.metrics import roc_auc
+    out = {r.model: r for r in survival.survival_tuned_roc(spark, data_dir).collect()}
+    _, test = survival.full_parts(spark, data_dir)
+    fare = roc_auc(test, "Fare", "Survived", 1).first().auc
+    assert set(out) == {"logistic", "forest"}
+    for r in out.values():
+        assert r.auc > 0.5 and r.auc > fare and r.n_test == test.count()
+
+
+def test_kmeans_cost_near_best_of_ten_runs(spark, data_dir):
+    from pyspark.ml.clustering import KMeans
+    points = sessions.scaled_points(sessions.load_sessions(spark, data_dir)).persist()
+    ours = sessions.session_clustering_job(spark, data_dir).toPandas()
+    x = ours[sessions.SCALED].to_numpy()
+    centres = ours.groupby("cluster")[sessions.SCALED].transform("mean").to_numpy()
+    our_cost = ((x - centres) ** 2).sum()
+    best = min(KMeans(featuresCol="scaled", k=2, seed=100 + i, maxIter=200, tol=0.0)
+               .fit(points).summary.trainingCost for i in range(10))
+    assert our_cost <= best * 1.01
