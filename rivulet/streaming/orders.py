@@ -177,7 +177,7 @@ class OrderJobPaths:
 
 def order_analytics(messages: DataFrame, paths: OrderJobPaths, trigger: dict | None = None,
                     delay: str = "1 day", archive: bool = True, card: bool = True,
-                    country: bool = True) -> list[StreamingQuery]:
+                    country: bool = True, writers_per_folder: int = 2) -> list[StreamingQuery]:
     """The whole order job: one decoded stream feeds the hourly archive and the
     card-type and country changelogs; each durable sink has its own checkpoint,
     and the queries are watched together (one failure stops all).
@@ -189,7 +189,8 @@ def order_analytics(messages: DataFrame, paths: OrderJobPaths, trigger: dict | N
     queries = []
     try:
         if archive:
-            queries.append(archive_sink(orders, paths.archive, paths.checkpoint("archive"), trigger))
+            queries.append(archive_sink(orders, paths.archive, paths.checkpoint("archive"), trigger,
+                                        writers_per_folder=writers_per_folder))
         if card:
             queries.append(changelog_sink(running_totals(orders, "order_card_type"),
                                           paths.card_log, paths.checkpoint("card"), trigger))
