@@ -99,7 +99,8 @@ def order_events_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 # Plain-SQL statements of the same results over views named like the tables.
 DECODED_ORDERS_SQL = f"""
 WITH m AS (
-  SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS v
+  SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+    decode(value) AS v
   FROM order_messages),
 j AS (SELECT *, CASE WHEN json_valid(v) THEN v::JSON END AS j FROM m),
 f AS (
@@ -140,7 +141,7 @@ ORDER_LATE_EVENTS_SQL = f"""
 WITH d AS (
   SELECT partition_date, partition_hour,
     epoch("timestamp") - epoch(CASE WHEN partition_hour IS NOT NULL
-      THEN timezone('UTC', TRY_STRPTIME(order_datetime, '%Y-%m-%d %H:%M:%S')) END) AS delay
+      THEN TRY_STRPTIME(order_datetime, '%Y-%m-%d %H:%M:%S') END) AS delay
   FROM ({DECODED_ORDERS_SQL}))
 SELECT partition_date, partition_hour, count(*) AS orders, count(delay) AS timed_orders,
   count(*) FILTER (WHERE delay > 3600) AS late_orders,

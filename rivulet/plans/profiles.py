@@ -110,7 +110,7 @@ def profile_moves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FLATTEN_PROFILES_SQL = """
-SELECT fetch_id, fetched_at,
+SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at,
   p.name.title || '. ' || p.name.first || ' ' || p.name.last AS full_name,
   p.gender AS gender,
   CAST(p.location.street.number AS VARCHAR) || ', ' || p.location.street.name AS location,
@@ -123,7 +123,8 @@ SELECT fetch_id, fetched_at,
 FROM (SELECT fetch_id, fetched_at, results[1] AS p FROM profile_fetches WHERE len(results) > 0)"""
 
 PROFILE_STREAM_DECODE_SQL = """
-WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS v
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+                  decode(value) AS v
            FROM profile_messages),
 j AS (SELECT *, CASE WHEN json_valid(v) THEN v::JSON END AS j FROM m)
 SELECT topic, "partition", "offset", "timestamp",
