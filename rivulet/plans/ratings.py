@@ -72,9 +72,15 @@ def heldout_error(model, train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _setup(spark: SparkSession, base_dir: str):
+    """Title index and prepared ratings, written once to the job's shared
+    folder: the model, the split and the recommendations all read them again,
+    and a written table survives lost executors without recomputation."""
     ratings = load_ratings(spark, base_dir)
-    titles = title_index(ratings).persist()
-    data = prepared(ratings, titles).persist()
+    folder = run_folder(spark, "ratings-prepared")
+    title_index(ratings).write.parquet(f"{folder}/titles")
+    titles = spark.read.parquet(f"{folder}/titles")
+    prepared(ratings, titles).write.parquet(f"{folder}/ratings")
+    data = spark.read.parquet(f"{folder}/ratings")
     train, test = data.where("bucket < 75"), data.where("bucket >= 75")
     return ratings, titles, data, train, test
 

@@ -33,8 +33,9 @@ def scaled_points(df: DataFrame) -> DataFrame:
 
 
 def clustered(df: DataFrame, k: int = 2) -> DataFrame:
-    points = scaled_points(df).persist()
-    model = models.kmeans(points, k, features="scaled")
+    points = scaled_points(df)
+    with models.persisted(points):
+        model = models.kmeans(points, k, features="scaled")
     return model.transform(points).select(*SCALED, F.col("prediction").cast("int").alias("cluster"))
 
 
