@@ -81,3 +81,27 @@ def test_strict_load_stops_on_a_hard_failure(spark, data_dir):
     with pytest.raises(QualityGateFailed):
         plays.load_play_history(plays.load_pulls(spark, data_dir),
                                 run_folder(spark, "play-strict-test"), strict=True)
+
+
+def test_load_skips_empty_and_rejects_bad_pulls(spark):
+    from rivulet.sources.schemas import LISTEN_PULLS
+    import datetime as dt
+
+    def item(at, name="Song", artists=("Band",)):
+        # Made-up plays; only the record shape matters here.
+        return {"played_at": at, "track": {"id": "t-" + at, "name": name, "duration_ms": 1000,
+                                           "album": {"name": "A", "artists": [{"name": a} for a in artists]}}}
+    pulled = dt.datetime(2024, 6, 2, 12, 0, 0)
+    cursor = int(dt.datetime(2024, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    pulls = spark.createDataFrame([
+        (1, 10, pulled, cursor, []),
+        (2, 10, pulled, cursor, [item("2024-06-02T10:00:00.000Z"), item("2024-06-02T10:00:00.000Z")]),
+        (3, 11, pulled, cursor, [item("2024-06-02T09:00:00Z", artists=())]),
+        (4, 12, pulled, cursor, [item("2024-06-02T08:00:00.500Z"), item("2024-06-01T08:00:00Z")]),
+    ], LISTEN_PULLS)
+    result = plays.load_play_history(pulls, run_folder(spark, "play-edge-test"))
+    reasons = {r.pull_id: r.failed_check for r in result.rejected.collect()}
+    assert reasons == {1: "not_empty", 2: "unique_key", 3: "no_nulls"}
+    stored = [(r.account_id, r.played_at, r.timestamp) for r in result.plays.collect()]
+    assert stored == [(12, "2024-06-02T08:00:00.500Z", "2024-06-02")]
+    assert [(r.ID, r["count"]) for r in result.daily_counts.collect()] == [("2024-06-02-Band", 1)]
