@@ -97,13 +97,16 @@ def tune(estimator, space: Mapping[str, Sequence], train: DataFrame, train_ratio
     """Train-validation split over every candidate, choosing by weighted F1.
 
     Returns the fitted split model and ``(candidate, validation_f1)`` pairs.
-    Candidates are fitted ``parallelism`` at a time; by default three per
-    task slot up to 32, because a tree fit on a modest training set waits on
-    job scheduling per tree level more than it computes.
+    Candidates are fitted ``parallelism`` at a time.  By default that depends
+    on the training size: a modest training set leaves tree fits waiting on
+    job scheduling per tree level, so many candidates run at once (six per
+    task slot, up to 64); a large one is bound by compute and by the copy of
+    the data each fit caches, so fewer run at once (two per slot, up to 16).
     """
     if parallelism is None:
         slots = train.sparkSession.sparkContext.defaultParallelism
-        parallelism = max(4, min(32, 3 * slots))
+        small = train.count() < 1_000_000
+        parallelism = max(4, min(64, 6 * slots)) if small else max(2, min(16, 2 * slots))
     builder = ParamGridBuilder()
     for name, values in space.items():
         builder = builder.addGrid(estimator.getParam(name), list(values))
