@@ -3,10 +3,10 @@
 Scoring all items for all users is inherent to the task, but materialising
 users x items rows is not: MLlib's blocked top-k keeps only k candidates per
 user.  To stay exact after removing rated items, a user needs k = n +
-(number of items they rated).  Users are grouped by history length in powers
-of two (all light histories in one group, as one scoring pass with a larger k
-costs less than several passes), and each group asks for n plus its bound, so
-a user with thousands of ratings does not raise k for everyone else.
+(number of items they rated).  Users are grouped by history length (all light
+histories in one group, longer ones by powers of four), and each group asks
+for n plus its bound, so a user with thousands of ratings does not raise k for
+everyone else.
 """
 
 from __future__ import annotations
@@ -18,11 +18,16 @@ from rivulet.session import ensure_checkpoint_dir
 
 
 def history_class(rated_count, light_exponent: int = 8) -> F.Column:
-    """Smallest power-of-two exponent g with 2^g >= rated_count, but at
-    least ``light_exponent``: all light histories share one class, since one
-    scoring pass with a somewhat larger k is cheaper than several passes."""
+    """Exponent g of the candidate bound 2^g >= rated_count.
+
+    Histories up to 2^light_exponent share one class (one scoring pass with a
+    somewhat larger k costs less than several passes); longer ones are grouped
+    by powers of four (even g), so a class asks for at most four times the
+    history of its users while the number of passes stays small.
+    """
     exact = F.ceil(F.log2(F.greatest(rated_count, F.lit(1)).cast("double"))).cast("int")
-    return F.greatest(exact, F.lit(light_exponent))
+    even = (F.ceil(exact / 2) * 2).cast("int")
+    return F.greatest(even, F.lit(light_exponent))
 
 
 def unseen_candidates(model, users: DataFrame, rated: DataFrame, n: int,
