@@ -158,3 +158,19 @@ def test_kmeans_cost_near_best_of_ten_runs(spark, data_dir):
     best = min(KMeans(featuresCol="scaled", k=2, seed=100 + i, maxIter=200, tol=0.0)
                .fit(points).summary.trainingCost for i in range(10))
     assert our_cost <= best * 1.01
+
+
+def test_boosted_trees_beat_majority_class(spark, data_dir):
+    scored = survival.survival_boosted_trees(spark, data_dir).toPandas()
+    assert (scored.prediction == scored.Survived).mean() > _majority_share(scored)
+    assert scored.probability.between(0, 1).all()
+    assert set(scored.prediction) <= {0, 1}
+
+
+def test_forest_tuning_covers_the_grid_and_chooses_the_best(spark, data_dir):
+    rows = survival.survival_forest_tuning(spark, data_dir).collect()
+    assert len(rows) == 162
+    combos = {(r.maxDepth, r.maxBins, r.numTrees, r.impurity, r.minInstancesPerNode) for r in rows}
+    assert len(combos) == 162
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].validation_f1 == max(r.validation_f1 for r in rows)
