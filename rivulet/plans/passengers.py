@@ -79,6 +79,21 @@ def full_features(df: DataFrame) -> DataFrame:
     return indexed.select("PassengerId", "Survived", *FULL_FEATURES)
 
 
+def age_by_salutation(df: DataFrame) -> DataFrame:
+    """Per recoded salutation: passengers, passengers with an age, their mean
+    age and the rounded mean that can fill missing ages."""
+    initial = recode_values(extract_salutation(F.col("Name")), SALUTATION_GROUPS)
+    age = profiling.usable(df, "Age")
+    return (df.withColumn("Initial", initial).groupBy("Initial")
+            .agg(F.count(F.lit(1)).alias("passengers"), F.count(age).alias("with_age"),
+                 F.avg(age).alias("mean_age"))
+            .withColumn("fill_age", F.round("mean_age", 0)))
+
+
+def passenger_age_by_salutation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return age_by_salutation(load_passengers(spark, base_dir))
+
+
 def passenger_features_basic(spark: SparkSession, base_dir: str) -> DataFrame:
     return basic_features(load_passengers(spark, base_dir))
 
@@ -192,6 +207,13 @@ FROM p JOIN {_RANKED.format(col="Sex", src="p")} sx ON p.Sex = sx.v
        JOIN {_RANKED.format(col="emb", src="p")} em ON p.emb = em.v
        JOIN {_RANKED.format(col="Initial", src="p")} it ON p.Initial = it.v"""
 
+PASSENGER_AGE_BY_SALUTATION_SQL = f"""
+WITH a AS (SELECT *, coalesce(regexp_extract(Name, '([A-Za-z]+)\\.', 1), '') AS s FROM passengers),
+p AS (SELECT *, {_INITIAL} AS Initial, CASE WHEN NOT isnan(Age) THEN Age END AS age FROM a)
+SELECT Initial, count(*) AS passengers, count(age) AS with_age, avg(age) AS mean_age,
+  round(avg(age), 0) AS fill_age
+FROM p GROUP BY Initial"""
+
 PASSENGER_HOLDOUT_SPLIT_SQL = """
 SELECT PassengerId, CAST(('0x' || substr(md5(CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT % 100 AS INTEGER) AS bucket,
   CASE WHEN ('0x' || substr(md5(CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT % 100 < 70

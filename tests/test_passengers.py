@@ -16,6 +16,7 @@ CASES = [
     (P.passenger_features_basic, P.PASSENGER_FEATURES_BASIC_SQL),
     (P.passenger_features_full, P.PASSENGER_FEATURES_FULL_SQL),
     (P.passenger_holdout_split, P.PASSENGER_HOLDOUT_SPLIT_SQL),
+    (P.passenger_age_by_salutation, P.PASSENGER_AGE_BY_SALUTATION_SQL),
     (P.gender_rule_metrics, P.GENDER_RULE_METRICS_SQL),
     (P.fare_roc_curve, P.FARE_ROC_CURVE_SQL),
     (P.fare_roc_auc, P.FARE_ROC_AUC_SQL),
