@@ -89,7 +89,10 @@ class FragmentEncoder:
         return " ".join(map(self.tokens.__getitem__, numbers))
 
 
-encoder = lru_cache(maxsize=1)(FragmentEncoder)
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> FragmentEncoder:
+    """A worker keeps its encoder, and what it remembers, from task to task."""
+    return FragmentEncoder(definition)
 
 
 def encode_texts(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame:

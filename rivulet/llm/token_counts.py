@@ -64,7 +64,10 @@ class TokenCounter:
         return np.diff(np.r_[0, np.cumsum(counts)][ends])
 
 
-counter = lru_cache(maxsize=1)(TokenCounter)
+@lru_cache(maxsize=1)
+def counter(definition: str) -> TokenCounter:
+    """A worker keeps its counter, and what it remembers, from task to task."""
+    return TokenCounter(definition)
 
 
 def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
