@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.sources.schemas import ORDER_VALUE, PROFILE_FIELDS, PROFILE_VALUE
 
@@ -28,10 +29,19 @@ def json_decode(df: DataFrame, schema, keep=ENVELOPE_KEEP, column: str = "value"
     """Parse a UTF-8 JSON column with a declared schema and flatten it.
 
     A member of the wrong kind becomes null on its own; a value that is not
-    valid JSON gives nulls in every field.
+    valid JSON gives nulls in every field, also one that is valid but for
+    what follows the object or for single quotes.
     """
-    data = F.from_json(F.col(column).cast("string"), schema)
-    return df.select(*keep, data.alias("_data")).select(*keep, "_data.*")
+    # As the only element of an array, the object must end where the value ends.
+    listed = F.concat(F.lit("["), F.col(column).cast("string"), F.lit("]"))
+    data = F.from_json(listed, T.ArrayType(_struct(schema)), {"allowSingleQuotes": "false"})
+    return (df.select(*keep, data.alias("_data"))
+            .select(*keep, F.when(F.size("_data") == 1, F.get("_data", F.lit(0))).alias("_data"))
+            .select(*keep, "_data.*"))
+
+
+def _struct(schema) -> T.StructType:
+    return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
 
 
 def event_date(text: Column) -> Column:

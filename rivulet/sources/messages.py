@@ -70,6 +70,10 @@ def message_sink(messages: DataFrame, location: str, topic: str, fmt: str = "fil
 
 def landed_topic_stream(spark: SparkSession, base_dir: str, table: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay one landed topic table from a folder of tables as a stream."""
-    return message_source(spark, base_dir, glob=f"{table}.parquet",
+    """Replay one landed topic table from a folder of tables as a stream.
+
+    The table may be one file or a folder of part files: a file stream lists a
+    path with a pattern either way, and a plain file's path not.
+    """
+    return message_source(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]",
                           max_files_per_trigger=max_files_per_trigger)

@@ -1,11 +1,10 @@
 """The order stream: decode, archive by event date and hour, and keep running
 sales totals per card type and per country as replay-safe changelogs.
 
-State stays bounded at any scale: duplicate deliveries of a record are
-removed with a watermark on the broker timestamp (a copy carries its
-original's timestamp), and the running totals hold one row per key.  Late
-*events* (old order_datetime) are never dropped: they add to the totals and
-go to the folder of their event time.
+Records may arrive in any order.  Each topic, partition and offset counts
+once, however late it comes, and late *events* (old order_datetime) add to
+the totals and go to the folder of their event time.  The running totals hold
+one row per key.
 """
 
 from __future__ import annotations
@@ -30,17 +29,20 @@ ARCHIVE_SCHEMA = (
 CHANGELOG_SCHEMA = "batch_no int, label string, total_sales double"
 
 
-def distinct_records(messages: DataFrame, delay: str = "1 day") -> DataFrame:
+def distinct_records(messages: DataFrame) -> DataFrame:
     """Drop repeated deliveries of one broker record (same topic, partition
-    and offset).  State for a record is kept until the broker-time watermark
-    passes it, so ``delay`` must cover how far partitions may lag each other."""
-    return (messages.withWatermark("timestamp", delay)
-            .dropDuplicates(RECORD_KEY + ["timestamp"]))
+    and offset).
+
+    There is no watermark: one would take a record that arrives late for a
+    repeat and lose it.  The state keeps a key for every record, so give a
+    long-running stream the RocksDB state store.
+    """
+    return messages.dropDuplicates(RECORD_KEY)
 
 
-def stream_orders(messages: DataFrame, delay: str = "1 day") -> DataFrame:
+def stream_orders(messages: DataFrame) -> DataFrame:
     """Typed order rows, each broker record once, with event date and hour."""
-    return decode_orders(distinct_records(messages, delay))
+    return decode_orders(distinct_records(messages))
 
 
 def running_totals(orders: DataFrame, key: str) -> DataFrame:
@@ -176,8 +178,8 @@ class OrderJobPaths:
 
 
 def order_analytics(messages: DataFrame, paths: OrderJobPaths, trigger: dict | None = None,
-                    delay: str = "1 day", archive: bool = True, card: bool = True,
-                    country: bool = True, writers_per_folder: int = 2) -> list[StreamingQuery]:
+                    archive: bool = True, card: bool = True, country: bool = True,
+                    writers_per_folder: int = 2) -> list[StreamingQuery]:
     """The whole order job: one decoded stream feeds the hourly archive and the
     card-type and country changelogs; each durable sink has its own checkpoint,
     and the queries are watched together (one failure stops all).
@@ -185,7 +187,7 @@ def order_analytics(messages: DataFrame, paths: OrderJobPaths, trigger: dict | N
     Re-running with the same paths resumes every query from its committed
     offsets and state.
     """
-    orders = stream_orders(messages, delay)
+    orders = stream_orders(messages)
     queries = []
     try:
         if archive:

@@ -22,15 +22,18 @@ from rivulet.functions.records import decode_profiles
 from rivulet.operators.relational import latest_per_key
 from rivulet.sources.keyed import table_exists
 from rivulet.sources.schemas import PROFILE_FIELDS
-from rivulet.streaming.orders import distinct_records
 
 ORDER = ["timestamp", "partition", "offset"]
 
 
-def stream_profiles(messages: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Nine typed fields per broker record, each record once, keeping the
-    broker timestamp, partition and offset that decide which record is later."""
-    return decode_profiles(distinct_records(messages, delay))
+def stream_profiles(messages: DataFrame) -> DataFrame:
+    """Nine typed fields per broker record, keeping the broker timestamp,
+    partition and offset that decide which record is later.
+
+    A record that is delivered twice appears twice: the keyed table takes the
+    same winner either way, in whatever order records arrive.
+    """
+    return decode_profiles(messages)
 
 
 @dataclass
