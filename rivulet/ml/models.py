@@ -8,6 +8,7 @@ duration of a fit that passes over them many times and released afterwards.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import product
 
@@ -93,20 +94,13 @@ def grid(space: Mapping[str, Sequence]) -> list[dict]:
 
 
 def tune(estimator, space: Mapping[str, Sequence], train: DataFrame, train_ratio: float = 0.8,
-         seed: int = SEED, parallelism: int | None = None):
+         seed: int = SEED, parallelism: int = 16):
     """Train-validation split over every candidate, choosing by weighted F1.
 
     Returns the fitted split model and ``(candidate, validation_f1)`` pairs.
-    Candidates are fitted ``parallelism`` at a time.  By default that depends
-    on the training size: a modest training set leaves tree fits waiting on
-    job scheduling per tree level, so many candidates run at once (six per
-    task slot, up to 64); a large one is bound by compute and by the copy of
-    the data each fit caches, so fewer run at once (two per slot, up to 16).
+    Candidates are fitted ``parallelism`` at a time: each waits on job
+    scheduling for much of its time, and each caches a copy of its data.
     """
-    if parallelism is None:
-        slots = train.sparkSession.sparkContext.defaultParallelism
-        small = train.count() < 1_000_000
-        parallelism = max(4, min(64, 6 * slots)) if small else max(2, min(16, 2 * slots))
     builder = ParamGridBuilder()
     for name, values in space.items():
         builder = builder.addGrid(estimator.getParam(name), list(values))
@@ -117,3 +111,47 @@ def tune(estimator, space: Mapping[str, Sequence], train: DataFrame, train_ratio
     fitted = tvs.fit(train)
     candidates = [{p.name: v for p, v in m.items()} for m in maps]
     return fitted, list(zip(candidates, fitted.validationMetrics))
+
+
+def tune_rounds(estimator: GBTClassifier, space: Mapping[str, Sequence], rounds: Sequence[int],
+                train: DataFrame, train_ratio: float = 0.8, seed: int = SEED,
+                parallelism: int = 16) -> list[tuple[dict, float]]:
+    """``(candidate, validation_f1)`` of boosted trees for every combination of
+    ``space`` and ``rounds`` (maxIter), on a train-validation split.
+
+    Boosting adds trees one after another, so a model of few rounds is the
+    start of one of more: each combination is fitted once, with the most
+    rounds, and its first trees are scored for each smaller number.
+    """
+    # Drawn as TrainValidationSplit does, so that all grids share one split.
+    drawn = train.withColumn("_draw", F.rand(seed))
+    fit_part, held = drawn.where(F.col("_draw") < train_ratio), drawn.where(F.col("_draw") >= train_ratio)
+
+    def scores(candidate: dict) -> list[tuple[dict, float]]:
+        params = {estimator.getParam(name): value for name, value in candidate.items()}
+        model = estimator.fit(fit_part, {**params, estimator.maxIter: max(rounds)})
+        frame, columns = held.select("features", "label"), []
+        for k, tree in enumerate(model.trees):
+            columns.append(f"_tree{k}")
+            frame = tree.setPredictionCol(columns[-1]).transform(frame)
+        predicted = []
+        for n in rounds:
+            margin = sum(F.col(c) * w for c, w in zip(columns[:n], model.treeWeights[:n]))
+            predicted.append(F.when(margin > 0, 1.0).otherwise(0.0).alias(f"p{n}"))
+        counts = frame.select("label", *predicted).groupBy("label", *[f"p{n}" for n in rounds]).count().collect()
+        return [({**candidate, "maxIter": n}, weighted_f1([(r["label"], r[f"p{n}"], r["count"]) for r in counts]))
+                for n in rounds]
+
+    with persisted(fit_part), persisted(held), ThreadPoolExecutor(parallelism) as pool:
+        return [pair for part in pool.map(scores, grid(space)) for pair in part]
+
+
+def weighted_f1(counts: Sequence[tuple[float, float, int]]) -> float:
+    """F1 per true class, weighted by its rows, from (label, prediction, rows)."""
+    total, score = sum(n for *_, n in counts), 0.0
+    for label in {label for label, *_ in counts}:
+        true = sum(n for y, _, n in counts if y == label)
+        said = sum(n for _, p, n in counts if p == label)
+        hits = sum(n for y, p, n in counts if y == p == label)
+        score += true / total * 2 * hits / (true + said)
+    return score

@@ -174,3 +174,17 @@ def test_forest_tuning_covers_the_grid_and_chooses_the_best(spark, data_dir):
     assert len(combos) == 162
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].validation_f1 == max(r.validation_f1 for r in rows)
+
+
+def test_first_trees_score_as_a_model_of_fewer_rounds(spark, data_dir):
+    from pyspark.ml.classification import GBTClassifier
+    from rivulet.ml import models
+    from rivulet.plans import survival
+
+    train, _ = survival.full_parts(spark, data_dir)
+    with models.persisted(train):
+        booster = GBTClassifier(featuresCol="features", labelCol="label", seed=models.SEED)
+        found = models.tune_rounds(booster, {"maxDepth": [3]}, [2, 5], train)
+        _, each = models.tune(booster, {"maxDepth": [3], "maxIter": [2, 5]}, train)
+    assert [c for c, _ in found] == [c for c, _ in each]
+    assert all(abs(a - b) < 1e-9 for (_, a), (_, b) in zip(found, each))
