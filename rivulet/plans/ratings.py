@@ -126,7 +126,8 @@ def unseen_titles(spark: SparkSession, base_dir: str, users: int = 5) -> DataFra
     ids = active.agg(F.collect_list("userId").alias("ids")).select("ids").scalar()
     titles = ratings.select("title").distinct()
     pairs = titles.select(F.explode(ids).alias("userId"), "title")
-    return pairs.join(ratings.select("userId", "title"), ["userId", "title"], "left_anti")
+    rated = ratings.where(F.array_contains(ids, F.col("userId"))).select("userId", "title")
+    return pairs.join(rated, ["userId", "title"], "left_anti")
 
 
 TITLE_FREQUENCY_INDEX_SQL = """
