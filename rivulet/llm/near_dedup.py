@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
@@ -27,6 +27,9 @@ from rivulet.session import ensure_checkpoint_dir
 from rivulet.sources.tables import table_path
 
 BANDS, BAND_ROWS = 40, 5
+#: Pairs outside a group's centre must share so many bands; at an overlap of 0.8 all but
+#: 3 in 100,000 do, at 0.5 one in eight.
+SHARED_BANDS = 3
 #: Texts are sketched so many at a time.
 TEXTS = 256
 
@@ -89,10 +92,10 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
     """node and component of the nodes that have a link.  ``nodes``: node, size, sketch."""
     width = 2 * BAND_ROWS
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", k * width + 1, width)) for k in range(BANDS)])
-    keyed = nodes.select("node", F.explode(bands).alias("key"))
+    keyed = nodes.select("node", "size", F.explode(bands).alias("key"))
     crowded = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                       F.count(F.lit(1)).alias("size")).where("low < high")
-    buckets = keyed.join(crowded.select("key", F.col("size").alias("bucket")), "key").checkpoint()
+                                       F.count(F.lit(1)).alias("bucket")).where("low < high")
+    buckets = keyed.join(crowded.select("key", "bucket"), "key").checkpoint()
     # A node's meetings with others, over all its buckets: the centre of a group has most.
     met = buckets.groupBy("node").agg(F.sum("bucket").alias("met"))
     known = nodes.join(met, "node").join(
@@ -105,20 +108,30 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
         return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
             confirm(shingle_words, percent), "a long, b long").distinct().checkpoint()
 
+    def may_overlap(a: str, b: str) -> Column:
+        """Sets of very different sizes cannot overlap enough."""
+        return 100 * F.least(F.col(a), F.col(b)) >= percent * F.greatest(F.col(a), F.col(b))
+
     placed = buckets.join(met, "node")
-    centre = placed.groupBy("key").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("b"))
-    links = compared(placed.join(centre, "key").where("node <> b").select(F.col("node").alias("a"), "b"))
+    centre = placed.groupBy("key").agg(F.max_by(
+        F.struct("node", "size"), F.struct("met", -F.col("node"))).alias("centre"))
+    links = compared(placed.join(centre, "key").where(
+        (F.col("node") != F.col("centre.node")) & may_overlap("size", "centre.size")).select(
+        F.col("node").alias("a"), F.col("centre.node").alias("b")))
     components = connected_components(links)
     labelled = buckets.join(components, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
+        "key", "node", "size", F.coalesce("component", "node").alias("component"))
     parts = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     # Nodes outside a bucket's largest component meet all nodes of its other components.
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = labelled.join(main, "key").select("key", "node", "component", "main").checkpoint()
+    apart = labelled.join(main, "key").select("key", "node", "size", "component", "main").checkpoint()
     rest = apart.where("component <> main").alias("x").join(apart.alias("y"), "key").where(
-        "x.component <> y.component and (y.component = y.main or x.node < y.node)")
-    more = compared(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+        F.expr("x.component <> y.component and (y.component = y.main or x.node < y.node)")
+        & may_overlap("x.size", "y.size"))
+    # Each band that two nodes share gives their pair once.
+    shared = rest.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).count()
+    more = compared(shared.where(F.col("count") >= SHARED_BANDS).select("a", "b"))
     return components if more.isEmpty() else connected_components(links.unionByName(more))
 
 
