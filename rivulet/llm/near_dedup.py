@@ -5,9 +5,11 @@
 2. Bands of registers are bucket keys.  Two sets that overlap by 0.8 share one of the 40
    bands of 5 registers but for one pair in ten million.
 3. In each bucket the node that meets most others is compared with the rest; most groups
-   are then connected.  Buckets that still hold several components get all pairs between
-   different components compared, so no link is lost and no pair inside a component is made.
-4. A pair is first judged by the likelihood of its registers, then confirmed on the full
+   are then connected.
+4. Buckets that still hold several components are put together by their largest one.  The
+   nodes outside it meet all others in blocks of bounded size, and only links leave a
+   block, so no link is lost and no table of pairs is made.
+5. A pair is first judged by the likelihood of its registers, then confirmed on the full
    sets.  Links are joined to components.
 """
 
@@ -29,6 +31,8 @@ from rivulet.sources.tables import table_path
 BANDS, BAND_ROWS = 40, 5
 #: Texts are sketched so many at a time.
 TEXTS = 256
+#: Sets meet in blocks of about so many shingles on either side.
+BLOCK_SHINGLES = 2_000_000
 
 
 def sketched(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -85,6 +89,68 @@ def confirm(shingle_words: int, percent: int) -> Callable:
     return confirmed
 
 
+def meet(shingle_words: int, percent: int) -> Callable:
+    """Links between the outer nodes of a block and its nodes of other components.
+
+    One link from a node to each other component is enough to join them.
+    """
+    def met(block: pa.Table) -> pa.Table:
+        node, component, size = (block.column(c).to_numpy() for c in ("node", "component", "size"))
+        outer, texts = block.column("outer").to_numpy(), block.column("text")
+        sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint16).reshape(len(block), -1)
+        inner = np.flatnonzero(~outer)
+        sets: dict[int, np.ndarray] = {}
+
+        def full_set(k: int) -> np.ndarray:
+            if k not in sets:
+                sets[k] = shingle_set(texts[k].as_py(), shingle_words)
+            return sets[k]
+
+        links = []
+        with np.errstate(over="ignore"):
+            for x in np.flatnonzero(outer):
+                others = inner[component[inner] != component[x]]
+                sizes = np.column_stack([np.full(len(others), size[x]), size[others]]).astype(float)
+                near = others[~surely_apart(sketch[x], sketch[others], sizes, percent / 100)]
+                if not len(near):
+                    continue
+                own, found = full_set(x), [full_set(k) for k in near]
+                lengths = np.array([len(one) for one in found])
+                values = np.concatenate(found)
+                at = np.minimum(np.searchsorted(own, values), len(own) - 1)
+                common = np.add.reduceat(own[at] == values, np.cumsum(lengths) - lengths, dtype=np.int64)
+                linked = near[100 * common >= percent * (len(own) + lengths - common)]
+                links += [(node[x], node[k]) for k in linked[np.unique(component[linked], return_index=True)[1]]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+    return met
+
+
+def links_between(apart: DataFrame, known: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that share buckets.
+
+    ``apart``: main (a component), node and component; ``known``: node, size, sketch, text.
+    """
+    members = apart.join(known.select("node", "size"), "node")
+    outer = F.col("component") != F.col("main")
+    blocks = members.groupBy("main").agg(*[
+        F.ceil(F.sum(F.when(kept, F.col("size")).otherwise(0)) / BLOCK_SHINGLES).alias(name)
+        for name, kept in (("outer_blocks", outer), ("blocks", F.lit(True)))])
+    placed = apart.join(blocks, "main").join(known, "node")
+
+    def side(is_outer: bool, own: str, other: str) -> DataFrame:
+        """Each node in its own block of one side, once for each block of the other."""
+        count = {"outer_block": "outer_blocks", "block": "blocks"}
+        return placed.where(outer if is_outer else F.lit(True)).select(
+            "main", "node", "component", "size", "sketch", "text", F.lit(is_outer).alias("outer"),
+            F.pmod(F.xxhash64("node"), F.col(count[own])).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(count[other]) - 1)).alias(other))
+
+    both = side(True, "outer_block", "block").unionByName(side(False, "block", "outer_block"))
+    return both.groupBy("main", "outer_block", "block").applyInArrow(
+        meet(shingle_words, percent), "a long, b long")
+
+
 def linked_nodes(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """node and component of the nodes that have a link.  ``nodes``: node, size, sketch."""
     width = 2 * BAND_ROWS
@@ -112,13 +178,10 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent:
     labelled = buckets.join(components, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     parts = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    # Nodes outside a bucket's largest component meet all nodes of its other components.
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = labelled.join(main, "key").select("key", "node", "component", "main").checkpoint()
-    rest = apart.where("component <> main").alias("x").join(apart.alias("y"), "key").where(
-        "x.component <> y.component and (y.component = y.main or x.node < y.node)")
-    more = compared(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    apart = labelled.join(main, "key").select("main", "node", "component").distinct().checkpoint()
+    more = links_between(apart, known, shingle_words, percent).checkpoint()
     return components if more.isEmpty() else connected_components(links.unionByName(more))
 
 

@@ -110,13 +110,28 @@ def surely_apart(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, overl
                  doubt: float = 20.0) -> np.ndarray:
     """Which pairs of sets overlap by less than ``overlap``, judged by their registers.
 
-    ``first`` and ``second`` hold a row of registers for each pair, ``sizes`` the two set
-    sizes.  How often one register is above, below or equal to the other has a likelihood
-    for each overlap; a pair is apart when some smaller overlap is more than e^``doubt``
-    times as likely as any that suffices.
+    ``second`` holds a row of registers for each pair, ``first`` too or one row for all,
+    ``sizes`` the two set sizes.  A pair with far too few equal registers is apart at once.
+    For the others, how often one register is above, below or equal to the other has a
+    likelihood for each overlap; a pair is apart when some smaller overlap is more than
+    e^``doubt`` times as likely as any that suffices.
     """
+    count = second.shape[1]
+    same = np.clip((first == second).sum(1) / count, 1e-9, 1 - 1e-9)
+    wanted = min(overlap, 1 - 1e-9)
+    rare = count * (same * np.log(same / wanted) + (1 - same) * np.log((1 - same) / (1 - wanted)))
+    apart = (sizes.min(1) < overlap * sizes.max(1)) | ((same < wanted) & (rare > 2 * doubt))
+    close = np.flatnonzero(~apart)
+    if len(close):
+        one = first[close] if first.ndim > 1 else first
+        apart[close] = _less_likely(one, second[close], sizes[close], overlap, doubt)
+    return apart
+
+
+def _less_likely(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, overlap: float,
+                 doubt: float) -> np.ndarray:
     above, under = (first > second).sum(1), (first < second).sum(1)
-    equal = first.shape[1] - above - under
+    equal = second.shape[1] - above - under
     share = sizes / sizes.sum(1, keepdims=True)
     most = np.minimum(share[:, 0] / share[:, 1], share[:, 1] / share[:, 0])
 
@@ -130,4 +145,4 @@ def surely_apart(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, overl
     steps = np.linspace(0, 1, 26)
     below = np.max([likelihood(np.minimum(most, overlap) * k) for k in steps], axis=0)
     enough = np.max([likelihood(overlap + np.maximum(most - overlap, 0) * k) for k in steps], axis=0)
-    return (most < overlap) | (below - enough > doubt)
+    return below - enough > doubt
