@@ -147,9 +147,9 @@ def flatten_profiles(fetches: DataFrame) -> DataFrame:
                     person["email"].alias("email")))
 
 
-def encode_profiles(profiles: DataFrame) -> DataFrame:
-    """Flattened profiles to ``(fetch_id, key, value)`` messages."""
-    return profiles.select("fetch_id", F.lit(None).cast("binary").alias("key"),
+def encode_profiles(profiles: DataFrame, *carried: str) -> DataFrame:
+    """Flattened profiles to ``(fetch_id, key, value)`` messages and ``carried`` columns."""
+    return profiles.select("fetch_id", *carried, F.lit(None).cast("binary").alias("key"),
                            F.to_json(F.struct(*PROFILE_FIELDS)).alias("value"))
 
 

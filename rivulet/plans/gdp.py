@@ -8,12 +8,14 @@ questions in plain SQL over a view named ``country_gdp``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.relational import bottom_k, top_k
 from rivulet.sources.schemas import COUNTRY_GDP
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, sql_over_views
 
 
 def load_gdp(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,48 +128,17 @@ def pair_total(df: DataFrame, names=("India", "Pakistan"), in_year: int = 2000)
             .agg(F.sum(F.col("GDP").cast("double")).alias("total_gdp")))
 
 
-# Every question of the exploratory session, by name.
-QUESTIONS = {
-    "name_length": name_length, "year_below": year_below, "s_without_a": s_without_a,
-    "country_year_range": country_year_range, "country_series": country_series,
-    "below_threshold": below_threshold, "in_list_year": in_list_year,
-    "in_list_flag": in_list_flag, "short_names": short_names,
-    "names_ending_l": names_ending, "united_names": names_starting,
-    "above_reference": above_reference, "top_year": top_year,
-    "lowest_positive": lowest_positive, "shortest_names": shortest_names,
-    "longest_names": longest_names, "year_total": year_total,
-    "country_average": country_average, "country_count": country_count,
-    "count_above": count_above, "pair_total": pair_total,
-}
-
-
-# Questions whose answer size is bounded by a limit, a single aggregate row
-# or one country's years, so packing the answer into one value stays small.
-BOUNDED_ANSWERS = {"country_year_range", "country_series", "in_list_year", "top_year",
-                   "lowest_positive", "shortest_names", "longest_names", "year_total",
-                   "country_average", "country_count", "count_above", "pair_total"}
-
-
 def sql_session(df: DataFrame) -> DataFrame:
-    """Answer every question in one job: ``(question, answer_rows, answer)``.
+    """Every row of every answer, as ``(question, answer)``.
 
-    ``answer`` holds the answer rows as a JSON array for questions whose
-    answer size is bounded; for the others, whose answers grow with the table,
-    only the row count is reported.  Nothing is collected to the driver.
+    The questions run as SQL over a view named country_gdp; ``answer`` is the answer row
+    as JSON, null fields included, so answers of different columns fit one table.
     """
-    parts = []
-    for name, question in QUESTIONS.items():
-        ans = question(df)
-        packed = F.to_json(F.collect_list(F.struct(*ans.columns)))
-        answer = packed if name in BOUNDED_ANSWERS else F.lit(None).cast("string")
-        parts.append(ans.agg(F.count(F.lit(1)).alias("answer_rows"), answer.alias("answer"))
-                     .select(F.lit(name).alias("question"), "answer_rows", "answer"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
+    answers = [sql_over_views(df.sparkSession, sql, country_gdp=df) for sql in SESSION.values()]
+    rows = [answer.select(F.lit(name).alias("question"),
+                          F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer"))
+            for name, answer in zip(SESSION, answers)]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def gdp_name_length(spark, base_dir): return name_length(load_gdp(spark, base_dir))
@@ -229,3 +200,18 @@ GDP_COUNT_ABOVE_SQL = """SELECT count(*) AS n FROM country_gdp
   WHERE Year = 2000 AND GDP > 30000 AND Country IS NOT NULL"""
 GDP_PAIR_TOTAL_SQL = """SELECT sum(CAST(GDP AS DOUBLE)) AS total_gdp FROM country_gdp
   WHERE Year = 2000 AND Country IN ('India', 'Pakistan')"""
+
+# Every question of the exploratory session, by name.
+SESSION = {
+    "name_length": GDP_NAME_LENGTH_SQL, "year_below": GDP_YEAR_BELOW_SQL,
+    "s_without_a": GDP_S_WITHOUT_A_SQL, "country_year_range": GDP_COUNTRY_YEAR_RANGE_SQL,
+    "country_series": GDP_COUNTRY_SERIES_SQL, "below_threshold": GDP_BELOW_THRESHOLD_SQL,
+    "in_list_year": GDP_IN_LIST_YEAR_SQL, "in_list_flag": GDP_IN_LIST_FLAG_SQL,
+    "short_names": GDP_SHORT_NAMES_SQL, "names_ending_l": GDP_NAMES_ENDING_L_SQL,
+    "united_names": GDP_UNITED_NAMES_SQL, "above_reference": GDP_ABOVE_REFERENCE_SQL,
+    "top_year": GDP_TOP_YEAR_SQL, "lowest_positive": GDP_LOWEST_POSITIVE_SQL,
+    "shortest_names": GDP_SHORTEST_NAMES_SQL, "longest_names": GDP_LONGEST_NAMES_SQL,
+    "year_total": GDP_YEAR_TOTAL_SQL, "country_average": GDP_COUNTRY_AVERAGE_SQL,
+    "country_count": GDP_COUNTRY_COUNT_SQL, "count_above": GDP_COUNT_ABOVE_SQL,
+    "pair_total": GDP_PAIR_TOTAL_SQL,
+}

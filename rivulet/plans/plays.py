@@ -121,7 +121,8 @@ def load_play_history(pulls: DataFrame, target: str, strict: bool = False) -> Lo
 
     Items at or before a pull's cursor (``after_ms``) are dropped; each pull
     is then gated on its remaining items.  Empty pulls are skipped, pulls with
-    a repeated played_at or a null field are rejected whole and reported.
+    a repeated played_at or a null field are rejected whole.  Pulls that are not
+    loaded are listed with the failed check in ``rejected_pulls`` beside the plays.
     Loadable plays keep one row per key, from the earliest pull, and only keys
     not stored yet are appended, so re-running a load adds nothing.  Daily
     counts are then rebuilt from all stored plays.  With ``strict`` a pull
@@ -146,6 +147,10 @@ def load_play_history(pulls: DataFrame, target: str, strict: bool = False) -> Lo
             raise quality.QualityGateFailed(
                 f"pull {hard[0]['pull_id']} failed {hard[0]['failed_check']}")
 
+    rejected_path = f"{target}/rejected_pulls"
+    table_create(spark, rejected_path, rejected.schema)
+    table_append_new(rejected, rejected_path, ["pull_id", "failed_check"])
+
     fields = quality.play_fields(F.col("_item"))
     candidates = (judged.where("loadable")
                   .select("account_id", "pulled_at", "pull_id", F.explode("kept").alias("_item"))

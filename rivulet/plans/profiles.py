@@ -63,9 +63,7 @@ def publish_profiles(fetches: DataFrame, topic_location: str, fmt: str = "files"
     skipped, so publishing a grown set of responses adds only the new ones.
     """
     spark = fetches.sparkSession
-    flat = flatten_fetches(fetches)
-    messages = encode_profiles(flat).join(
-        flat.select("fetch_id", "fetched_at", "full_name"), "fetch_id")
+    messages = encode_profiles(flatten_fetches(fetches), "fetched_at", "full_name")
     if fmt == "files" and table_exists(spark, topic_location):
         sent = spark.read.parquet(topic_location).select(F.col("offset").alias("fetch_id"))
         messages = messages.join(sent, "fetch_id", "left_anti")

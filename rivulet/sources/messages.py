@@ -9,7 +9,7 @@ and aggregation code downstream is identical for both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.schemas import MESSAGE_ENVELOPE
@@ -44,24 +44,37 @@ def message_source(spark: SparkSession, location: str, topic: str | None = None,
     return frame.where(F.col("topic") == topic) if topic else frame
 
 
+def in_publishing_order(messages: DataFrame, partitions: int) -> DataFrame:
+    """``(key, value, partition)`` rows as Kafka takes them, ordered in each partition.
+
+    One task writes a topic partition, by ``timestamp`` and then ``offset``, so the
+    messages of one ``partition_key`` are published in order.
+    """
+    placed = messages.withColumn("partition", topic_partition(partitions))
+    return (placed.repartition("partition").sortWithinPartitions("partition", "timestamp", "offset")
+            .select("key", "value", "partition"))
+
+
+def topic_partition(partitions: int) -> Column:
+    return F.pmod(F.hash(F.col("partition_key")), F.lit(partitions)).cast("int")
+
+
 def message_sink(messages: DataFrame, location: str, topic: str, fmt: str = "files",
                  partitions: int = 3) -> None:
-    """Publish ``(key, value[, partition_key, timestamp, offset])`` rows to a topic.
+    """Publish ``(key, value, partition_key, timestamp, offset)`` rows to a topic.
 
-    Kafka assigns partitions and offsets itself.  The file stand-in assigns
-    the partition from ``partition_key`` (so one key always lands in one
-    partition, keeping its order) and takes the given ``timestamp`` and
-    ``offset`` columns as the broker would stamp them.
+    ``partition_key`` gives the partition, one of ``partitions`` that the topic must have,
+    so one key always lands in one partition and keeps its order.  Kafka stamps offsets
+    itself; the file stand-in takes the given ``timestamp`` and ``offset`` instead.
     """
     if fmt == "kafka":
-        (messages.select("key", "value").write.format("kafka")
+        (in_publishing_order(messages, partitions).write.format("kafka")
          .option("kafka.bootstrap.servers", location).option("topic", topic).save())
         return
-    part = F.pmod(F.hash(F.col("partition_key")), F.lit(partitions)).cast("int")
     envelope = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), part.alias("partition"),
+        F.lit(topic).alias("topic"), topic_partition(partitions).alias("partition"),
         F.col("offset").cast("long").alias("offset"),
         F.col("timestamp").cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"))

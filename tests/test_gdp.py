@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from rivulet.plans import gdp
 from tests.conftest import assert_same_rows, duck
 
@@ -52,7 +54,10 @@ def test_scalar_subquery_missing_reference_gives_no_rows(spark):
 
 
 def test_sql_session_answers_every_question(spark, data_dir):
-    out = gdp.gdp_sql_session(spark, data_dir).collect()
-    assert {r.question for r in out} == set(gdp.QUESTIONS)
-    counts = {r.question: r.answer_rows for r in out}
-    assert counts["top_year"] == 4 and counts["country_count"] == 1
+    found = {name: [] for name in gdp.SESSION}
+    for row in gdp.gdp_sql_session(spark, data_dir).collect():
+        found[row.question].append(row.answer)
+    for name, answers in found.items():
+        single = getattr(gdp, f"gdp_{name}")(spark, data_dir)
+        expected = single.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
+        assert sorted(answers) == sorted(r[0] for r in expected), name

@@ -42,6 +42,8 @@ def test_reload_adds_nothing_and_counts_follow_plays(spark, data_dir):
     assert second.daily_counts.agg({"count": "sum"}).first()[0] == n
     reasons = {r.failed_check for r in second.rejected.collect()}
     assert reasons <= {"not_empty", "unique_key", "no_nulls"}
+    reported = spark.read.parquet(f"{target}/rejected_pulls")
+    assert sorted(map(str, reported.collect())) == sorted(map(str, second.rejected.collect()))
 
 
 def test_overlapping_loads_equal_one_load_of_the_union(spark, data_dir):

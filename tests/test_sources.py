@@ -1,9 +1,10 @@
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.session import run_folder
-from rivulet.sources import keyed, tables
+from rivulet.sources import keyed, messages, tables
 from rivulet.sources.schemas import LISTEN_PULLS
 
 
@@ -47,3 +48,13 @@ def test_keyed_table_appends_only_new_keys(spark):
     assert keyed.table_append_new(more, path, ["k"]).count() == 1
     assert sorted((r.k or "", r.v) for r in spark.read.parquet(path).collect()) == [
         ("", 2), ("a", 1), ("b", 3)]
+
+
+def test_messages_of_one_key_are_published_in_order(spark):
+    # Made-up messages, sent in a mixed order.
+    sent = [(None, f"{name}{at}", name, at, at) for at in (3, 1, 4, 0, 2) for name in "abcde"]
+    frame = spark.createDataFrame(sent, "key string, value string, partition_key string, timestamp long, offset long")
+    tasks = messages.in_publishing_order(frame, 3).withColumn("task", F.spark_partition_id()).collect()
+    assert len({(r.partition, r.task) for r in tasks}) == len({r.partition for r in tasks}) <= 3
+    for name in "abcde":
+        assert [r.value for r in tasks if r.value[0] == name] == [f"{name}{at}" for at in range(5)]
