@@ -13,12 +13,6 @@ import pytest
 
 from rivulet.session import build_session
 
-TABLES = ["order_messages", "profile_messages", "profile_fetches", "listen_pulls",
-          "card_totals_log", "country_totals_log", "passengers", "shopper_spend",
-          "intrusion_sessions", "movie_ratings", "country_gdp", "orders", "customer",
-          "nation"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -47,10 +41,10 @@ def spark():
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(base_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{file}')")
     return con
 
 
