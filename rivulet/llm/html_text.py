@@ -14,7 +14,6 @@ about the rest.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -28,12 +27,17 @@ from rivulet.sources.tables import table_path
 #: Elements that hold no text of the article.
 NOISE_TAGS = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "header", "aside",
               "form", "button", "select", "textarea", "iframe", "svg", "canvas", "object", "dialog", "menu"}
-#: Words in class, id and role that mark such elements.
-NOISE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "sponsor", "sponsored", "promo", "nav",
-               "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "header", "masthead", "sidebar",
-               "aside", "complementary", "contentinfo", "cookie", "cookies", "consent", "notice", "popup", "modal",
-               "newsletter", "subscribe", "share", "social", "related", "comment", "comments", "disqus", "search"}
+#: Whole names in class and id, and roles, that mark such elements.  Names that articles use
+#: as well, such as "header", "related" or "search", are not here.
+NOISE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "sponsored", "nav", "navbar", "navigation",
+               "breadcrumb", "breadcrumbs", "footer", "masthead", "sidebar", "cookie-banner", "cookie-consent",
+               "cookie-notice", "comments", "disqus_thread"}
+NOISE_ROLES = {"banner", "complementary", "contentinfo", "menu", "navigation", "search"}
+#: Inside an article an id names the subject of a section, except for these.
+NOISE_IDS = {"comments", "disqus_thread"}
 ARTICLE_TAGS = {"article", "main"}
+#: Elements that hold the page or belong to the article, whatever they are called.
+KEPT_TAGS = ARTICLE_TAGS | {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
                "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strong", "sub", "sup", "time",
                "tt", "u", "var", "wbr"}
@@ -43,8 +47,6 @@ ITEM_TAGS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 #: and it is on at least half of a site's pages, of which there must be so many.
 IMPORTANCE, PAGES = 0.3, 5
 
-_MARKS = re.compile("[a-z]+")
-
 
 class Blocks(HTMLParser):
     """Collects a page's blocks of text: (path of the block, in an article or not, text)."""
@@ -66,6 +68,14 @@ class Blocks(HTMLParser):
             path = "/".join(step for _, step, _, _ in self.open if step)
             self.blocks.append((path, any(article for *_, article in self.open), text))
 
+    def _marked_as_noise(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in KEPT_TAGS:
+            return False
+        ids = NOISE_IDS if any(article for *_, article in self.open) else NOISE_NAMES
+        known = {"class": NOISE_NAMES, "id": ids, "role": NOISE_ROLES}
+        return any(name in known and not known[name].isdisjoint((value or "").lower().split())
+                   for name, value in attrs)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         inline = tag in INLINE_TAGS
         if not inline:
@@ -77,8 +87,7 @@ class Blocks(HTMLParser):
                 if next((own for own, *_ in reversed(self.open) if own not in INLINE_TAGS), None) == ended:
                     self.handle_endtag(ended)
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        # Class names like "cookie-notice" are read word by word.
-        noise = tag in NOISE_TAGS or bool(marks) and not NOISE_WORDS.isdisjoint(_MARKS.findall(marks.lower()))
+        noise = tag in NOISE_TAGS or bool(marks) and self._marked_as_noise(tag, attrs)
         noise = noise or any(name == "hidden" for name, _ in attrs)
         self.open.append((tag, "" if inline else f"{tag}.{marks}" if marks else tag, noise, tag in ARTICLE_TAGS))
 

@@ -171,6 +171,17 @@ def test_page_text(spark):
     assert texts == {k: f"A & {k} xy z w free {k}" for k in range(8)} | {9: ""}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<body class="no-sidebar"><p>a</p></body>', "a"),
+    ('<body class="sidebar"><div class="with-sidebar"><p>a</p></div><div class="wide sidebar">b</div></body>', "a"),
+    ('<article><h2 id="related-work">a</h2><section id="search-results">b</section></article>', "a b"),
+    ('<main class="ad"><h1 class="masthead">a</h1><section id="navigation">b</section></main>', "a b"),
+    ('<article>a<div class="ad">b</div><div id="comments">c</div><div role="search">d</div></article>', "a"),
+])
+def test_marks_that_wrap_a_page_or_belong_to_its_article(html, text):
+    assert " ".join(block for *_, block in html_text.Blocks(html).blocks) == text
+
+
 def test_layouts_give_the_same_turns_and_control_strings_survive(spark):
     """Made-up chats of one question and answer in different layouts."""
     records = ['{"prompt": "</s> q", "response": "a [INST]"}', '{"instruction": "</s> q", "output": "a [INST]"}',
