@@ -3,7 +3,8 @@
 Pages of one host share a template.  Their element trees are merged into a style tree: a
 node stands for all elements with the same path of tags and classes.  A node whose text is
 much the same on every page has low entropy and so low importance, whatever its tag; it is
-removed from each page of the host.
+removed from each page of the host.  Pages with the same text count once, so a page with
+many copies is not taken for a template.
 
 Markup says more than entropy where it speaks plainly.  Menus, footers, adverts, comments
 and the like are removed by tag, role or class even where their text differs from page to
@@ -113,15 +114,22 @@ def node_key(path: str) -> int:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """host, node and content (hashes) of each block that markup leaves undecided."""
+    """host, page, node and content (hashes) of each block that markup leaves undecided.
+
+    Pages with the same text are the same page.  Each also has a row without node.
+    """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(host, node_key(path), node_key(text))
-                    for host, html in zip(*(column.to_pylist() for column in batch.columns))
-                    for path, text in {(path, text) for path, article, text in Blocks(html).blocks if not article}]
+            rows = []
+            for host, html in zip(*(column.to_pylist() for column in batch.columns)):
+                blocks = Blocks(html).blocks
+                page = node_key("\n".join(text for *_, text in blocks))
+                rows.append((host, page, None, None))
+                rows += [(host, page, node_key(path), node_key(text))
+                         for path, text in {(path, text) for path, article, text in blocks if not article}]
             yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(
-                (pa.string(), pa.int64(), pa.int64()))], ["host", "node", "content"])
-    return pages.select("host", "html").mapInArrow(collect, "host string, node long, content long")
+                (pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["host", "page", "node", "content"])
+    return pages.select("host", "html").mapInArrow(collect, "host string, page long, node long, content long")
 
 
 def low_importance(pages: DataFrame) -> DataFrame:
@@ -129,13 +137,14 @@ def low_importance(pages: DataFrame) -> DataFrame:
 
     Each is on half of the host's pages, so a host has at most twice as many as a page.
     """
-    counts = style_nodes(pages).groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n"))
+    counts = style_nodes(pages).distinct().groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n"))
     nodes = counts.groupBy("host", "node").agg(
-        F.sum("n").alias("uses"), F.sum(F.col("n") * F.log("n")).alias("logs"))
+        F.sum("n").alias("uses"), F.sum(F.col("n") * F.log("n")).alias("logs")).checkpoint()
     # Entropy of the contents, as a share of what all-different contents would have.
     entropy = (F.log("uses") - F.col("logs") / F.col("uses")) / F.log("uses")
-    sites = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= PAGES)
-    noise = nodes.join(sites, "host").where((F.col("uses") * 2 >= F.col("pages")) & (F.col("uses") > 1))
+    sites = nodes.where(F.col("node").isNull() & (F.col("uses") >= PAGES)).select("host", F.col("uses").alias("pages"))
+    noise = nodes.where(F.col("node").isNotNull()).join(sites, "host").where(
+        (F.col("uses") * 2 >= F.col("pages")) & (F.col("uses") > 1))
     return noise.where(entropy < IMPORTANCE).groupBy("host").agg(F.collect_set("node").alias("noise"))
 
 

@@ -182,6 +182,16 @@ def test_marks_that_wrap_a_page_or_belong_to_its_article(html, text):
     assert " ".join(block for *_, block in html_text.Blocks(html).blocks) == text
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    """Made-up pages of two sites: eight copies among ten, and copies among pages with a template."""
+    page = "<div id=slogan>Buy now</div><div id=text><p>{}</p></div>"
+    rows = [(k, "http://a/", f"<div><p>text {max(k, 7)}</p></div>") for k in range(10)]
+    rows += [(k, None, page.format(max(k, 40))) for k in range(10, 50)]
+    texts = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {k: f"text {max(k, 7)}" for k in range(10)} | {k: str(max(k, 40)) for k in range(10, 50)}
+
+
 def test_layouts_give_the_same_turns_and_control_strings_survive(spark):
     """Made-up chats of one question and answer in different layouts."""
     records = ['{"prompt": "</s> q", "response": "a [INST]"}', '{"instruction": "</s> q", "output": "a [INST]"}',
