@@ -56,6 +56,20 @@ def test_exact_duplicates_of_odd_rows(odd_docs):
         assert row.keep_id == min((i for i in ids if i is not None), default=None)
 
 
+def test_copies_meet_as_neighbours(spark):
+    """Made-up texts: pairs, and one that half of the rows share."""
+    texts = [f"text {k // 2}" for k in range(400)] + ["common"] * 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = defaultdict(list)
+    for row in exact_dedup.compared_neighbours(docs).where("place = 1").collect():
+        sizes[row.text_sha256].append(row.size)
+    common = sizes.pop(hashlib.sha256(b"common").hexdigest())
+    assert len(common) > 8 and sum(common) == 400
+    assert list(sizes.values()) == [[2]] * 200
+    assert {(r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect()} == {
+        (k, 2) for k in range(0, 400, 2)} | {(400, 400)}
+
+
 def components(rows, size, percent):
     sets, parent = [], {i: i for i, _ in rows}
 
