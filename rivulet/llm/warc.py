@@ -14,6 +14,7 @@ An archive left by a lost or repeated task is in no list and is never read.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import struct
 import uuid
 import zlib
@@ -203,7 +204,8 @@ def read_records(ranges: DataFrame) -> DataFrame:
     """Fetches and parses the records of each range.
 
     Returns page_id, url, payload_bytes, payload_digest, record_type, refers_to and html
-    (null for revisits).
+    (null for revisits).  Length and digest of a response are those of the payload as read;
+    a record whose headers say otherwise is an error.  Revisits have only their headers.
     """
     def number(identity: str | None) -> int | None:
         return int(identity[len("<urn:page:"):-1]) if identity else None
@@ -216,12 +218,17 @@ def read_records(ranges: DataFrame) -> DataFrame:
                 with system.open_input_file(name) as file:
                     for size in row["sizes"]:
                         warc, http, payload = parsed_record(file.read_at(size, at))
+                        response = warc["WARC-Type"] == "response"
+                        named = int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:")
+                        found = (len(payload), hashlib.sha1(payload).hexdigest()) if response else named
+                        if found != named:
+                            raise ValueError(f"the payload of the record at {at} in {row['path']} differs from its "
+                                             f"headers: length and SHA-1 are {found}, not {named}")
                         at += size
                         records.append((
-                            number(warc.get("WARC-Record-ID")), warc.get("WARC-Target-URI"),
-                            int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:"),
+                            number(warc.get("WARC-Record-ID")), warc.get("WARC-Target-URI"), *found,
                             warc["WARC-Type"], number(warc.get("WARC-Refers-To")),
-                            payload.decode() if warc["WARC-Type"] == "response" else None))
+                            payload.decode() if response else None))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, field.type) for column, field in zip(zip(*records), fields)], schema=fields)
 

@@ -175,6 +175,16 @@ def test_archives_round_trip(spark):
     assert zipfile.ZipFile(path).testzip() is None
 
 
+@pytest.mark.parametrize("digest, size", [(hashlib.sha1(b"other").hexdigest(), 4), (hashlib.sha1(b"page").hexdigest(), 5)])
+def test_payloads_that_differ_from_their_headers_are_found(spark, digest, size):
+    """A made-up record whose headers name another digest or length than its payload has."""
+    record = spark.createDataFrame([(1, "http://a/1", "page", digest, size, None)], "page_id long, url string, "
+                                   "html string, payload_digest string, payload_bytes long, refers_to long")
+    archives = warc.write_archives(record, run_folder(spark, "archives")).checkpoint()
+    with pytest.raises(Exception, match="differs from its headers"):
+        warc.read_records(warc.record_ranges(archives)).collect()
+
+
 def test_page_text(spark):
     """Made-up pages of one site, with a slogan that no tag or class gives away."""
     page = ("<title>t</title><div class='cookie-notice'>c</div><div id=slogan>Buy now</div><nav>n</nav><main><h1>A &amp; "
