@@ -16,7 +16,7 @@ from rivulet.llm.near_dedup import near_duplicates
 from rivulet.llm.text import single_spaced, words_of
 from rivulet.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from rivulet.llm.vocabulary import tokenizer_file
-from rivulet.session import run_folder
+from rivulet.session import ensure_checkpoint_dir, run_folder
 from rivulet.sources.tables import table_path
 
 TOXIC_FROM = 0.7
@@ -40,10 +40,27 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return found.dropDuplicates(["own_id", "own_text"]).select("row.*")
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Adds ``row_id``: the doc_id, or a number above all ids where other texts share it or it is null."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(
+        "doc_id", F.lit(True).alias("shared")).checkpoint()
+    # Ids are rarely shared, and then the texts need not travel for this.
+    marked = docs.withColumn("shared", F.lit(None)) if shared.isEmpty() else docs.join(shared, "doc_id", "left")
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return marked.select(*docs.columns, F.when(F.col("doc_id").isNull() | F.col("shared").isNotNull(), own)
+                         .otherwise(F.col("doc_id")).alias("row_id"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, by runs of five words."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, by runs of five words.
+
+    Texts that share a doc_id are judged one by one.
+    """
+    rows = with_row_ids(docs)
+    dropped = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where(~F.col("kept")).select(
+        F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

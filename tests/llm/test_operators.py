@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from rivulet.llm import (bpe, chat, exact_dedup, html_text, mixing, near_dedup, quality_rules,
                          token_counts, toxicity, vocabulary, warc)
 from rivulet.session import run_folder
@@ -105,6 +106,17 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, size):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == components(rows, size, 80)
 
 
+def test_near_copies_go_but_other_texts_of_their_id_stay(spark):
+    """Made-up texts: of the two with id 2 and the two without id, one each is a near copy of the first."""
+    words = [f"word{k}" for k in range(120)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-1])), (2, "a text that no other row has"),
+            (None, " ".join(words[1:])), (None, "one more text of its own"), (3, " ".join(words[1:-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for own, kept in ((docs, [0, 2, 4]), (docs.where("doc_id <> 2"), [0])):
+        found = corpus_pipeline.drop_near_copies(spark, own, "").collect()
+        assert sorted(map(str, map(tuple, found))) == sorted(str(rows[k]) for k in kept)
+
+
 def test_quality_measures_match_brute_force(odd_docs):
     want = Counter()
     for doc_id, text in texts_of(odd_docs):
