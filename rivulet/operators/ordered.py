@@ -1,20 +1,53 @@
-"""Running sums in a global order without funnelling data into one task.
+"""Numbers and running sums in a global order without funnelling data into one task.
 
-A window with an ORDER BY and no PARTITION BY runs in a single task.  Here
-the ordered values are cut into buckets at approximate quantiles; each bucket
-is summed (one small row per bucket), every bucket's offset is the sum of the
-buckets before it, and running sums are computed inside buckets in parallel.
+A window with an ORDER BY and no PARTITION BY runs in a single task.  Running
+sums therefore cut the ordered values into buckets at approximate quantiles; each
+bucket is summed (one small row per bucket), every bucket's offset is the sum of
+the buckets before it, and running sums are computed inside buckets in parallel.
 Bucket boundaries come from the data, so a recomputed task (after an executor
-is lost) lands rows in the same buckets.
+is lost) lands rows in the same buckets.  Row numbers work alike on sorted range
+partitions, which a checkpoint fixes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import ensure_checkpoint_dir
+
+#: How far ``monotonically_increasing_id`` shifts the partition's number.
+PARTITION_BITS = 33
+
+
+def sorted_partitions(df: DataFrame, order: Sequence[Column], at: str = "_at") -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, written to the checkpoint folder.
+
+    ``at`` rises with the order; its bits above PARTITION_BITS are the partition's
+    number, the others count its rows from 0.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn(at, F.monotonically_increasing_id()).checkpoint())
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], number: str = "number") -> DataFrame:
+    """Adds the 0-based place of every row in a global order.
+
+    Rows that tie get neighbouring numbers in any order.  Only one count per partition is
+    broadcast.  ``df`` must not have columns named ``_at``, ``_part`` or ``_before``.
+    """
+    rows = sorted_partitions(df, order)
+    part = F.shiftright("_at", PARTITION_BITS)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(part.alias("_part")).count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.col("_at").bitwiseAND(F.lit((1 << PARTITION_BITS) - 1))
+    return rows.join(F.broadcast(before), part == F.col("_part")).select(
+        *df.columns, (F.col("_before") + inside).alias(number))
+
 
 def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str],
                       buckets: int = 64, accuracy: int = 10000) -> DataFrame:
