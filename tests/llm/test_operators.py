@@ -38,7 +38,6 @@ def texts_of(docs):
 
 def test_exact_duplicates_match_sql(spark, data_dir):
     con = duck(data_dir)
-    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{data_dir}/documents.parquet')")
     assert_same_rows(exact_dedup.exact_duplicate_report(spark, data_dir), con,
                      exact_dedup.EXACT_DUPLICATE_REPORT_SQL)
 
