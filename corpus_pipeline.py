@@ -25,9 +25,9 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones does not take for toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    scored = score_toxicity(docs.withColumnRenamed("score", "own_score"),
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")),
                             fit_toxicity(labelled_sample(docs.select("doc_id", "text"), labels)))
-    return scored.where(F.col("score") < TOXIC_FROM).drop("score").toDF(*docs.columns)
+    return scored.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +41,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """Adds ``row_id``: the doc_id, or a number above all ids where other texts share it or it is null."""
+    """Each document as ``row`` with its text and ``row_id``.
+
+    That is the doc_id, or a number above all ids where other texts share it or it is null.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(
         "doc_id", F.lit(True).alias("shared")).checkpoint()
     # Ids are rarely shared, and then the texts need not travel for this.
-    marked = docs.withColumn("shared", F.lit(None)) if shared.isEmpty() else docs.join(shared, "doc_id", "left")
+    marked = rows.withColumn("shared", F.lit(None)) if shared.isEmpty() else rows.join(shared, "doc_id", "left")
     own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    return marked.select(*docs.columns, F.when(F.col("doc_id").isNull() | F.col("shared").isNotNull(), own)
+    return marked.select("row", "text", F.when(F.col("doc_id").isNull() | F.col("shared").isNotNull(), own)
                          .otherwise(F.col("doc_id")).alias("row_id"))
 
 
@@ -60,7 +64,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rows = with_row_ids(docs)
     dropped = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where(~F.col("kept")).select(
         F.col("doc_id").alias("row_id")).distinct()
-    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
+    return rows.join(dropped, "row_id", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
