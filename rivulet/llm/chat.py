@@ -27,11 +27,15 @@ CONTROL = (OPEN, AFTER_ROLE, CLOSE, "<|endoftext|>", "<s>", "</s>", "[INST]", "[
 
 @dataclass(frozen=True)
 class Turn:
-    """One turn of a layout: a fixed role, or the path of the role, and the text's path."""
+    """One turn of a layout: a fixed role, or the path of the role, and the text's path.
+
+    ``names`` pairs roles as the layout calls them with canonical ones.
+    """
 
     text: str
     role: str | None = None
     role_path: str | None = None
+    names: tuple[tuple[str, str], ...] = ()
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,8 @@ LAYOUTS = (
     Layout(("messages", "messages.role", "messages.content"),
            (Turn("content", role_path="role"),), each="messages"),
     Layout(("conversations", "conversations.from", "conversations.value"),
-           (Turn("value", role_path="from"),), each="conversations"),
+           (Turn("value", role_path="from", names=(("human", "user"), ("gpt", "assistant"))),),
+           each="conversations"),
 )
 
 
@@ -82,13 +87,16 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
 
     ``records`` has a variant column ``record``.  ``part`` numbers the turns of a record.
     Missing and null roles and texts are empty.  A record of an unknown layout gives one
-    row with a null ``part``, so that it can be found by its fingerprint.
+    row whose part, role and text are null, so that it can be found by its fingerprint; so
+    does a record without turns.
     """
     def string(value: Column, path: str) -> Column:
         return F.coalesce(F.try_variant_get(value, f"$.{path}", "string"), F.lit(""))
 
     def turn(value: Column, one: Turn) -> Column:
         role = F.lit(one.role) if one.role_path is None else string(value, one.role_path)
+        for name, canonical in one.names:
+            role = F.when(role == name, canonical).otherwise(role)
         return F.struct(role.alias("role"), string(value, one.text).alias("text"))
 
     def each_turn(one: Turn) -> Callable[[Column], Column]:
@@ -133,14 +141,18 @@ def format_turns(turns: DataFrame) -> DataFrame:
     A conversation's training text is its rows' ``formatted`` in order; it is kept in rows
     so that a conversation of any length needs no single value for all of it.
     ``loss_spans`` holds the range (code points, end exclusive) of an assistant's text, on
-    which the loss is taken; other turns have none.  Null roles and texts are empty.
+    which the loss is taken; other turns have none.  A null role or text is empty.  Where
+    both are null there is no turn, as in a record of an unknown layout: ``formatted`` and
+    ``loss_spans`` are null.
     """
+    is_turn = F.col("role").isNotNull() | F.col("text").isNotNull()
     role, text = (escaped(F.coalesce(F.col(name), F.lit(""))) for name in ("role", "text"))
     head = F.concat(F.lit(OPEN), role, F.lit(AFTER_ROLE))
     span = F.struct(F.length(head).alias("start"), (F.length(head) + F.length(text)).alias("end"))
     return turns.withColumns({
-        "formatted": F.concat(head, text, F.lit(CLOSE)),
-        "loss_spans": F.when(F.col("role") == "assistant", F.array(span)).otherwise(F.slice(F.array(span), 1, 0))})
+        "formatted": F.when(is_turn, F.concat(head, text, F.lit(CLOSE))),
+        "loss_spans": F.when(is_turn, F.when(F.col("role") == "assistant", F.array(span)).otherwise(
+            F.slice(F.array(span), 1, 0)))})
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -148,7 +160,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     ``formatted`` has conv_id, turn, part, role, text, formatted and loss_spans; only the
     last two are parsed, the others before them give the order of the rows (equal turns by
-    role and text).  Rows are sorted by conversation and read as a stream: a conversation
+    role and text).  Rows that hold no turn are left out.  Rows are sorted by conversation and read as a stream: a conversation
     of any length needs the memory of one batch.
     """
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +194,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
         return pa.schema(list(zip(names, kinds)))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part", "role", "text")
+    ordered = formatted.where("formatted is not null").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part", "role", "text")
     return ordered.select("conv_id", "formatted", "loss_spans").mapInArrow(
         digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                  "loss_sha256 string, formatted_chars long")

@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     """How much of each document a mix takes and when.
 
     ``docs`` has doc_id, source, size (in words) and optionally ``row``, which is carried
-    along.  Adds source_size, target (both of the source), taken (words, repeats counted)
+    along; other columns are not read.  Adds source_size, target (both of the source), taken (words, repeats counted)
     and moments: one for each time the document is read, from 0 to 1, in order.  The words
     taken from a source add up to its target, rounded down; the last document may be taken
     in part.
@@ -109,6 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     never read.  Repeated rows are mixed one by one.  An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.select("doc_id", "source", "size", *[name for name in docs.columns if name == "row"])
     drawn = docs.withColumn("draw", F.shiftrightunsigned(
         F.xxhash64("doc_id", F.lit(seed)), 64 - 12 - RANGE_BITS)).withColumn(
         "range", F.shiftright("draw", RANGE_BITS))

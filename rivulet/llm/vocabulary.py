@@ -36,17 +36,24 @@ def chunks_of(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """Results of ``compute`` by chunk.  Beyond ``most`` entries it starts anew, which
-    bounds memory and changes no result."""
+    """Results of ``compute`` by chunk.
+
+    Beyond ``most`` entries it starts anew, and chunks over LONGEST characters are computed
+    each time; that bounds memory and changes no result.
+    """
+
+    LONGEST = 64
 
     def __init__(self, compute, most: int = 300_000):
         super().__init__()
         self.compute, self.most = compute, most
 
     def __missing__(self, chunk: str):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[chunk] = self.compute(chunk)
+        value = self.compute(chunk)
+        if len(chunk) <= self.LONGEST:
+            if len(self) >= self.most:
+                self.clear()
+            self[chunk] = value
         return value
 
 

@@ -11,12 +11,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rivulet.llm import (bpe, chat, exact_dedup, html_text, mixing, near_dedup, quality_rules,
                          token_counts, toxicity, vocabulary, warc)
 from rivulet.session import run_folder
-from tests.conftest import assert_same_rows, data_dir, duck, spark
+from tests.conftest import assert_same_rows, data_dir, duck, small_dir, spark
 
 DOCS = "doc_id long, text string, source string, size string, hash string, score string"
 
@@ -240,6 +241,40 @@ def test_layouts_give_the_same_turns_and_control_strings_survive(spark):
     assert [(r.n_turns, r.turns_sha256, r.loss_chars) for r in found] == [(2, want, 8)] * 3
 
 
+def test_unknown_layouts_are_named_not_emptied(spark):
+    """Made-up chats: a layout with one field more than those known, and one with other role names."""
+    records = ['{"id": 7, "prompt": "q", "response": "a"}',
+               '{"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "answer"}]}']
+    rows = spark.createDataFrame(list(enumerate(records)), "conv_id long, json string").selectExpr(
+        "conv_id", "0 as turn", "parse_json(json) as record")
+    formatted = chat.format_turns(chat.canonical_turns(rows))
+    unknown, = formatted.where("conv_id = 0").collect()
+    assert len(unknown.fingerprint) == 64 and unknown.text is unknown.part is unknown.formatted is None
+    assert [(r.conv_id, r.n_turns, r.loss_chars) for r in chat.read_back(formatted).collect()] == [(1, 2, 6)]
+    assert {r.role for r in formatted.where("conv_id = 1").collect()} == {"user", "assistant"}
+
+
+#: Made up: columns that have the names of values which the operators derive.
+CLASHING = ("shared", "row_id", "range", "draw", "score", "own_score", "row", "size", "hash", "moments", "kept", "n")
+
+
+def test_stages_pass_on_columns_with_clashing_names(spark, odd_docs, data_dir):
+    docs = odd_docs.select("doc_id", "text", "source", *[F.lit(f"own {name}").alias(name) for name in CLASHING])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, data_dir)
+        assert found.columns == docs.columns, name
+        rows = found.select(*CLASHING).distinct().collect()
+        assert [tuple(row) for row in rows] == [tuple(f"own {own}" for own in CLASHING)], name
+
+
+def test_the_whole_pipeline_keeps_ordinary_documents(spark, small_dir):
+    tokens = corpus_pipeline.run(spark, small_dir)
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert tokens.columns == ["doc_id", "n_tokens", "ids"]
+    assert tokens.join(documents, "doc_id", "left_anti").isEmpty()
+    assert tokens.select("doc_id").distinct().count() > documents.count() / 2
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     assert exact_dedup.exact_duplicates(none).isEmpty()
