@@ -57,7 +57,7 @@ def event_hour(text: Column) -> Column:
     The hour is read from the text itself, so it never depends on the session
     time zone; the parse only validates the value.
     """
-    exact = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    exact = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
     valid = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     return F.when(exact & valid, F.substring(text, 12, 2).cast("int"))
 
@@ -125,7 +125,7 @@ def played_instant(text: Column) -> Column:
 
 def digits_to_int(text: Column) -> Column:
     """Integer value of a text made only of digits (leading zeros lost), else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def flatten_profiles(fetches: DataFrame) -> DataFrame:

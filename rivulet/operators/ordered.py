@@ -49,6 +49,38 @@ def number_rows(df: DataFrame, order: Sequence[Column], number: str = "number")
         *df.columns, (F.col("_before") + inside).alias(number))
 
 
+#: How to fold values, and how what earlier partitions left joins a partition's own.
+FOLDS = {
+    "sum": (F.sum, lambda earlier, own: F.coalesce(earlier, F.lit(0)) + F.coalesce(own, F.lit(0))),
+    "max": (F.max, F.greatest),
+    "last": (lambda value: F.last(value, ignorenulls=True), lambda earlier, own: F.coalesce(own, earlier)),
+}
+
+
+def folded_before(rows: DataFrame, value: str, fold: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Adds ``name``: ``value`` folded over all earlier rows with the same keys.
+
+    ``rows`` come from :func:`sorted_partitions`, ordered by the keys first.  ``fold`` is
+    sum (0 without earlier rows), max or last.  Nulls are passed over; wrap a value in a
+    struct where its null counts.  The rows of one key, or all rows without keys, may span
+    many partitions: each hands on one value for its last key, and those are broadcast.
+    """
+    aggregate, together = FOLDS[fold]
+    part = F.shiftright("_at", PARTITION_BITS)
+    whole = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_at"))) if fold == "last" else aggregate(value)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # Of a partition's keys only the first has earlier pieces, so this is one row for each.
+    handed = (rows.groupBy(part.alias("_part"), *keys).agg(whole.alias("_own"))
+              .withColumn("_earlier", aggregate("_own").over(earlier)).where("_earlier is not null")
+              .select("_part", "_earlier", *[F.col(key).alias(f"_of_{key}") for key in keys]))
+    same = part == F.col("_part")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+    inside = Window.partitionBy(part, *keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_inside", aggregate(value).over(inside)).join(F.broadcast(handed), same, "left").select(
+        *rows.columns, together(F.col("_earlier"), F.col("_inside")).alias(name))
+
+
 def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str],
                       buckets: int = 64, accuracy: int = 10000) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows with ``order_col`` greater

@@ -52,7 +52,7 @@ def event_instant(text) -> F.Column:
     def part(start: int, length: int) -> F.Column:
         return F.substring(text, start, length).cast("int")
 
-    exact = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    exact = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
     return F.when(exact, F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
                                               part(15, 2), part(18, 2), F.lit("UTC")))
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from rivulet.functions.records import flatten_plays as flatten_items
 from rivulet.functions.records import played_instant
 from rivulet.operators import quality
+from rivulet.operators.ordered import folded_before, sorted_partitions
 from rivulet.operators.relational import filter_lookback, latest_per_key
 from rivulet.session import run_folder
 from rivulet.sources.keyed import table_append_new, table_create, table_replace
@@ -173,6 +174,43 @@ def play_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.plays
 
 
+def covered_spans(pulls: DataFrame, page: int = 50) -> DataFrame:
+    """The span of time of which each pull returned every play: account_id, start, end.
+
+    A pull holds at most the ``page`` newest plays since its cursor.  A full one may have
+    been cut off, so it covers no more than what it returned.  Empty pulls count as failed.
+    """
+    played = F.transform("items", lambda item: played_instant(item["played_at"]))
+    start = F.when(F.size("items") < page, F.timestamp_millis("after_ms")).otherwise(F.array_min(played))
+    return pulls.where(F.size("items") > 0).select(
+        "account_id", start.alias("start"), F.col("pulled_at").alias("end")).where("start < end")
+
+
+def uncovered_spans(spans: DataFrame, key: str) -> DataFrame:
+    """The gaps between a key's spans: key, gap_start, gap_end.
+
+    Spans that overlap or touch leave none.  They are read by their start, and a gap
+    opens before each that starts after every earlier one has ended; a key with very many
+    spans is spread over many tasks.
+    """
+    rows = sorted_partitions(spans.select(key, "start", "end"), [F.col(key).asc(), F.col("start").asc()])
+    return folded_before(rows, "end", "max", "covered_to", [key]).where("start > covered_to").select(
+        key, F.col("covered_to").alias("gap_start"), F.col("start").alias("gap_end"))
+
+
+def play_history_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each listener's plays may be missing, because no pull covered the time."""
+    return uncovered_spans(covered_spans(load_pulls(spark, base_dir)), "account_id")
+
+
+PLAY_HISTORY_GAPS_SQL = """
+WITH p AS (SELECT account_id, pulled_at AS "end", CASE WHEN len(items) < 50 THEN make_timestamptz(after_ms * 1000)
+    ELSE list_min(list_transform(items, lambda i: TRY_CAST(i.played_at AS TIMESTAMPTZ))) END AS start
+  FROM listen_pulls WHERE len(items) > 0),
+s AS (SELECT *, max("end") OVER (PARTITION BY account_id ORDER BY start, "end"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to FROM p WHERE start < "end")
+SELECT account_id, covered_to AS gap_start, start AS gap_end FROM s WHERE start > covered_to"""
+
 FLATTEN_PLAYS_SQL = """
 SELECT pull_id, account_id, CAST(pos - 1 AS INTEGER) AS position, it.track.name AS song_name,
   it.track.album.artists[1].name AS artist_name, it.played_at AS played_at,

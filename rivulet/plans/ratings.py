@@ -15,7 +15,8 @@ from rivulet.functions.records import md5_bucket
 from rivulet.ml.features import frequency_index
 from rivulet.ml.models import SEED
 from rivulet.ml.recommend import top_n_per_user, unseen_candidates
-from rivulet.operators.relational import top_k
+from rivulet.ml.similar import similar_items
+from rivulet.operators.relational import latest_per_key, top_k
 from rivulet.session import run_folder
 from rivulet.sources.schemas import MOVIE_RATINGS
 from rivulet.sources.tables import read_table
@@ -130,6 +131,17 @@ def unseen_titles(spark: SparkSession, base_dir: str, users: int = 5) -> DataFra
     return pairs.join(rated, ["userId", "title"], "left_anti")
 
 
+def similar_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every title, the ten that the same users rated most alike.
+
+    A user's rating of a title is the latest one, whichever of its movies it was for.
+    """
+    latest = latest_per_key(load_ratings(spark, base_dir), ["userId", "title"], ["timestamp", "movieId"], ["rating"])
+    return similar_items(latest, "userId", "title", "rating").select(
+        F.col("item").alias("title"), "rank", F.col("other").alias("similar_title"), "similarity",
+        F.col("common").alias("common_raters"))
+
+
 TITLE_FREQUENCY_INDEX_SQL = """
 SELECT title, count(*) AS ratings,
   CAST(row_number() OVER (ORDER BY count(*) DESC, title) - 1 AS DOUBLE) AS title_index
@@ -140,3 +152,15 @@ WITH u AS (SELECT userId FROM movie_ratings GROUP BY userId ORDER BY count(*) DE
 t AS (SELECT DISTINCT title FROM movie_ratings)
 SELECT u.userId, t.title FROM u CROSS JOIN t
 WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.userId = u.userId AND r.title = t.title)"""
+
+
+SIMILAR_TITLES_SQL = """
+WITH r AS (SELECT userId, title, arg_max(rating, ("timestamp", movieId)) AS rating FROM movie_ratings GROUP BY ALL),
+n AS (SELECT title, sum(rating * rating) AS norm FROM r GROUP BY title),
+p AS (SELECT a.title, b.title AS similar_title, sum(a.rating * b.rating) AS product, count(*) AS common_raters
+  FROM r a JOIN r b ON a.userId = b.userId AND a.title <> b.title GROUP BY ALL),
+s AS (SELECT p.title, similar_title, common_raters, round(product / sqrt(x.norm * y.norm), 6) AS similarity
+  FROM p JOIN n x ON x.title = p.title JOIN n y ON y.title = similar_title),
+k AS (SELECT *, row_number() OVER (PARTITION BY title
+  ORDER BY similarity DESC, common_raters DESC, similar_title) AS rank FROM s)
+SELECT title, CAST(rank AS INTEGER) AS rank, similar_title, similarity, common_raters FROM k WHERE rank <= 10"""
