@@ -31,13 +31,13 @@ def order_hourly_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def card_sales_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = _run(spark, base_dir, "card-totals", archive=False, country=False)
+    paths = _run(spark, base_dir, "card-totals", country=False)
     return job.final_totals(job.read_changelog(spark, paths.card_log)).select(
         F.col("label").alias("card_type"), "total_sales")
 
 
 def country_sales_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = _run(spark, base_dir, "country-totals", archive=False, card=False)
+    paths = _run(spark, base_dir, "country-totals", card=False)
     return job.final_totals(job.read_changelog(spark, paths.country_log)).select(
         F.col("label").alias("country"), "total_sales")
 

@@ -13,7 +13,7 @@ from rivulet.sources.messages import landed_topic_stream, message_sink, message_
 from rivulet.sources.schemas import PROFILE_FETCHES, PROFILE_FIELDS
 from rivulet.sources.tables import read_table
 from rivulet.streaming import profiles as job
-from rivulet.streaming.orders import distinct_records
+from rivulet.streaming.archive import TopicArchive
 from rivulet.streaming.watch import watch
 
 PROFILE_TOPIC = "user-profiles"
@@ -39,10 +39,9 @@ def profile_message_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profile topic consumed as a checkpointed stream, each record once."""
     root = run_folder(spark, "profile-decode")
-    records = distinct_records(landed_topic_stream(spark, base_dir, "profile_messages"))
-    stream = job.stream_profiles(records)
-    watch([job.record_sink(stream, f"{root}/records", f"{root}/checkpoints/records")])
-    return spark.read.schema(DECODED_SCHEMA).parquet(f"{root}/records")
+    records = TopicArchive(f"{root}/records", DECODED_SCHEMA, job.stream_profiles)
+    watch([records.sink(landed_topic_stream(spark, base_dir, "profile_messages"), f"{root}/checkpoint")])
+    return records.read(spark)
 
 
 def profile_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""The order stream: decode, archive by event date and hour, and keep running
+"""The order stream: archive decoded orders by event date and hour, and keep running
 sales totals per card type and per country as replay-safe changelogs.
 
-Records may arrive in any order.  Each topic, partition and offset counts
-once, however late it comes, and late *events* (old order_datetime) add to
-the totals and go to the folder of their event time.  The running totals hold
-one row per key.
+The topic is read and decoded once, into the archive, where each topic, partition and
+offset counts once, however late it comes.  The totals follow the archive's log and hold one
+row per key.  Late *events* (old order_datetime) add to the totals and go to the folder of
+their event time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.records import decode_orders
 from rivulet.operators.relational import latest_per_key
+from rivulet.streaming.archive import TopicArchive
 from rivulet.streaming.watch import watch
 
-RECORD_KEY = ["topic", "partition", "offset"]
 ARCHIVE_LAYOUT = ["partition_date", "partition_hour"]
 ARCHIVE_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, order_id bigint, "
@@ -27,54 +28,12 @@ ARCHIVE_SCHEMA = (
     "order_datetime string, order_country_name string, order_city_name string, "
     "order_ecommerce_website_name string, partition_date date, partition_hour int")
 CHANGELOG_SCHEMA = "batch_no int, label string, total_sales double"
+TOTALS_SCHEMA = "label string, total decimal(28,2), touched boolean"
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of one broker record (same topic, partition
-    and offset).
-
-    There is no watermark: one would take a record that arrives late for a
-    repeat and lose it.  The state keeps a key for every record, so give a
-    long-running stream the RocksDB state store.
-    """
-    return messages.dropDuplicates(RECORD_KEY)
-
-
-def stream_orders(messages: DataFrame) -> DataFrame:
-    """Typed order rows, each broker record once, with event date and hour."""
-    return decode_orders(distinct_records(messages))
-
-
-def running_totals(orders: DataFrame, key: str) -> DataFrame:
-    """Running exact sales per key since the query began (null is a key).
-
-    Money is summed as decimal and turned into double only on output, so the
-    totals do not depend on arrival order.
-    """
-    return (orders.groupBy(F.col(key).alias("label"))
-            .agg(F.sum("order_amount").alias("total")))
-
-
-def archive_sink(orders: DataFrame, path: str, checkpoint: str,
-                 trigger: dict | None = None, name: str | None = None,
-                 writers_per_folder: int = 2) -> StreamingQuery:
-    """Append orders as Parquet in ``partition_date=.../partition_hour=...``
-    folders.  The file sink's commit log makes every micro-batch land exactly
-    once, also when a batch is re-run after a failure or restart.
-
-    Rows are clustered on the folder plus a small salt before writing, so a
-    batch writes at most ``writers_per_folder`` files per folder (instead of
-    one per task and folder), while a busy hour is still split over that many
-    tasks rather than funnelled into one.
-    """
-    salt = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(writers_per_folder))
-    clustered = orders.repartition(*[F.col(c) for c in ARCHIVE_LAYOUT], salt)
-    writer = (clustered.writeStream.format("parquet").outputMode("append")
-              .partitionBy(*ARCHIVE_LAYOUT)
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start(path)
+def order_archive(path: str) -> TopicArchive:
+    """The archive of the order topic in ``partition_date=.../partition_hour=...`` folders."""
+    return TopicArchive(path, ARCHIVE_SCHEMA, decode_orders, ARCHIVE_LAYOUT)
 
 
 @dataclass
@@ -127,30 +86,63 @@ class JdbcChangelogWriter:
         rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
 
 
-def changelog_sink(totals: DataFrame, path: str, checkpoint: str,
-                   trigger: dict | None = None, name: str | None = None,
-                   handler=None) -> StreamingQuery:
-    """Emit, per micro-batch, the cumulative totals of only the keys the
-    batch touched (update mode), appended to a changelog by batch number.
-    ``handler`` replaces the Parquet changelog (e.g. a JdbcChangelogWriter)."""
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(handler or ChangelogWriter(path))
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+@dataclass
+class RunningTotals:
+    """``foreachBatch`` handler that adds the archive's new orders to the sales per key.
+
+    Money is summed as decimal, so totals do not depend on the order of arrival.  Each batch
+    writes all totals to a folder of its own, from those of the batch before, and hands the
+    keys that it touched to ``changelog``; a replayed batch does both again.
+    """
+    archive: TopicArchive
+    key: str
+    path: str
+    changelog: Callable[[DataFrame, int], None]
+
+    def __call__(self, log: DataFrame, batch_id: int) -> None:
+        spark = log.sparkSession
+        before = (spark.read.schema(TOTALS_SCHEMA).parquet(f"{self.path}/{batch_id - 1}") if batch_id
+                  else spark.createDataFrame([], TOTALS_SCHEMA))
+        new = self.archive.read(spark, log).select(F.col(self.key).alias("label"), F.col("order_amount").alias("total"))
+        (before.select("label", "total", F.lit(False).alias("touched"))
+         .unionByName(new.withColumn("touched", F.lit(True)))
+         .groupBy("label").agg(F.sum("total").cast("decimal(28,2)").alias("total"), F.bool_or("touched").alias("touched"))
+         .write.mode("overwrite").parquet(f"{self.path}/{batch_id}"))
+        self.changelog(spark.read.schema(TOTALS_SCHEMA).parquet(f"{self.path}/{batch_id}").where("touched"), batch_id)
+
+
+def totals_sink(totals: RunningTotals, spark: SparkSession, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Emit, per micro-batch, the running totals of only the keys the batch touched.
+
+    With a new checkpoint the totals are rebuilt from the whole archive.
+    """
+    return (totals.archive.follow(spark).writeStream.foreachBatch(totals)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def console_sink(stream: DataFrame, mode: str = "append") -> StreamingQuery:
     """Print every micro-batch, untruncated, for interactive runs."""
     return (stream.writeStream.format("console").outputMode(mode)
-            .option("truncate", "false").start())
+            .option("truncate", "false").trigger(availableNow=True).start())
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive as committed by the file sink (its log decides which files
-    belong to it)."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    return order_archive(path).read(spark)
+
+
+def merged_folders(spark: SparkSession, archive: TopicArchive) -> DataFrame:
+    """Merges an order archive's small files: each folder's orders, and its files before and after."""
+    # The log keeps entries of dropped files, so what was there before can be read afterwards.
+    before = archive.files(spark).groupBy("folder").agg(F.count(F.lit(1)).alias("files_before")).checkpoint()
+    archive.merge(spark)
+    after = archive.files(spark).groupBy("folder").agg(
+        F.sum("records").alias("orders"), F.count(F.lit(1)).alias("files_after"))
+    date, hour = (F.regexp_extract("folder", f"{name}=([0-9-]*)", 1) for name in ARCHIVE_LAYOUT)
+    return after.join(before, "folder").select(
+        F.nullif(date, F.lit("")).cast("date").alias("partition_date"),
+        F.nullif(hour, F.lit("")).cast("int").alias("partition_hour"), "orders", "files_before", "files_after")
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
@@ -177,28 +169,34 @@ class OrderJobPaths:
         return f"{self.root}/checkpoints/{name}"
 
 
+SERIES = {"card": "order_card_type", "country": "order_country_name"}
+
+
+def totals_of(paths: OrderJobPaths, name: str) -> RunningTotals:
+    """The writer of one of the two changelogs."""
+    return RunningTotals(order_archive(paths.archive), SERIES[name], f"{paths.root}/totals/{name}",
+                         ChangelogWriter({"card": paths.card_log, "country": paths.country_log}[name]))
+
+
 def order_analytics(messages: DataFrame, paths: OrderJobPaths, trigger: dict | None = None,
-                    archive: bool = True, card: bool = True, country: bool = True,
-                    writers_per_folder: int = 2) -> list[StreamingQuery]:
-    """The whole order job: one decoded stream feeds the hourly archive and the
-    card-type and country changelogs; each durable sink has its own checkpoint,
-    and the queries are watched together (one failure stops all).
-
-    Re-running with the same paths resumes every query from its committed
-    offsets and state.
+                    card: bool = True, country: bool = True) -> list[StreamingQuery]:
+    """The whole order job: the topic feeds the hourly archive, and the archive the
+    card-type and country changelogs.
+
+    Each of the three has its own checkpoint, and they are watched together: one failure
+    stops all.  Re-running with the same paths resumes every query from its committed
+    offsets.  With the default trigger the job ends when all of the topic is in the totals.
     """
-    orders = stream_orders(messages)
-    queries = []
+    spark, archive = messages.sparkSession, order_archive(paths.archive)
+    wanted = [name for name, on in (("card", card), ("country", country)) if on]
+    queries = [archive.sink(messages, paths.checkpoint("archive"), trigger)]
     try:
-        if archive:
-            queries.append(archive_sink(orders, paths.archive, paths.checkpoint("archive"), trigger,
-                                        writers_per_folder=writers_per_folder))
-        if card:
-            queries.append(changelog_sink(running_totals(orders, "order_card_type"),
-                                          paths.card_log, paths.checkpoint("card"), trigger))
-        if country:
-            queries.append(changelog_sink(running_totals(orders, "order_country_name"),
-                                          paths.country_log, paths.checkpoint("country"), trigger))
+        if trigger is None:
+            watch(queries)  # the totals read what is archived when they start
+        else:
+            archive.create(spark)
+        for name in wanted:
+            queries.append(totals_sink(totals_of(paths, name), spark, paths.checkpoint(name), trigger))
         watch(queries)
     except BaseException:
         for q in queries:

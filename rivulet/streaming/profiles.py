@@ -103,11 +103,3 @@ def upsert_sink(stream: DataFrame, table: KeyedUpsertTable, checkpoint: str,
     return (stream.writeStream.foreachBatch(table.upsert)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def record_sink(stream: DataFrame, path: str, checkpoint: str,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Append decoded records to a Parquet folder, exactly once per batch."""
-    return (stream.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start(path))
