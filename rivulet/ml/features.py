@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import md5_bucket
+from rivulet.operators.ordered import number_rows
 
 # Rare salutations folded into common ones; any other salutation is kept.
 SALUTATION_GROUPS = {
@@ -49,12 +51,16 @@ def fill_by_group(value: Column, group: Column, fills: Mapping[str, float]) -> C
     return F.coalesce(value, F.element_at(lookup, group))
 
 
-def group_mean_fill(df: DataFrame, value: str, group: str, digits: int = 0) -> DataFrame:
-    """Fill nulls of ``value`` with its rounded mean within ``group``.  The
-    group means are one row per group, broadcast into the join."""
-    means = df.groupBy(group).agg(F.round(F.avg(value), digits).alias("_fill"))
-    return (df.join(F.broadcast(means), group, "left")
-            .withColumn(value, F.coalesce(F.col(value), F.col("_fill"))).drop("_fill"))
+def group_mean_fill(df: DataFrame, value: str, group: str, filled: str, digits: int = 0) -> DataFrame:
+    """Fills missing (null or NaN) ``value`` with the rounded mean of its ``group``.
+
+    Adds ``filled``: whether a mean was put in.  A group without values stays null.
+    """
+    known = F.nanvl(value, F.lit(None).cast("double"))
+    means = df.groupBy(F.col(group).alias("_group")).agg(F.round(F.avg(known), digits).alias("_mean"))
+    joined = df.join(means, F.col(group).eqNullSafe(F.col("_group")))
+    return joined.withColumns({filled: known.isNull() & F.col("_mean").isNotNull(),
+                               value: F.coalesce(known, "_mean")}).drop("_group", "_mean")
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -62,10 +68,14 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
 
 
+def feature_pipeline(df: DataFrame, stages: Sequence) -> DataFrame:
+    """Fit a chain of feature stages on ``df`` and apply it."""
+    return Pipeline(stages=list(stages)).fit(df).transform(df)
+
+
 def scale_features(df: DataFrame, col: str = "features", out: str = "scaled") -> DataFrame:
     """Divide each feature by its sample standard deviation, without centring."""
-    return StandardScaler(inputCol=col, outputCol=out, withMean=False, withStd=True) \
-        .fit(df).transform(df)
+    return feature_pipeline(df, [StandardScaler(inputCol=col, outputCol=out, withMean=False, withStd=True)])
 
 
 def holdout_bucket(key: Column) -> Column:
@@ -74,35 +84,13 @@ def holdout_bucket(key: Column) -> Column:
     return md5_bucket(key.cast("string"), 100)
 
 
-def split_by_bucket(df: DataFrame, key: Column, train_share: int = 70) -> tuple[DataFrame, DataFrame]:
-    """Disjoint train/test parts by hash bucket (< train_share is train)."""
-    b = holdout_bucket(key)
-    return df.where(b < train_share), df.where(b >= train_share)
-
-
-def feature_pipeline(df: DataFrame, stages: Sequence) -> DataFrame:
-    """Fit a chain of feature stages on ``df`` and apply it."""
-    from pyspark.ml import Pipeline
-    return Pipeline(stages=list(stages)).fit(df).transform(df)
-
-
 def frequency_index(df: DataFrame, col: str, out: str, count_col: str = "count") -> DataFrame:
     """One row per distinct value of ``col`` with its row count and a 0-based
     index by count descending, ties by value ascending (binary order).
 
-    Unlike a fitted string indexer nothing reaches the driver, so it suits
-    columns with millions of distinct values: counts are range-partitioned in
-    index order, each partition numbers its rows, and a table of partition
-    sizes (one row per partition, so bounded) is broadcast to add each
-    partition's offset.
+    Unlike a fitted string indexer nothing reaches the driver, so it suits columns with
+    millions of distinct values.
     """
     order = [F.col(count_col).desc(), F.col(col).asc()]
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-    ranged = counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_part").orderBy(*order)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, (F.col("_offset") + F.row_number().over(local) - 1).cast("double"))
-            .select(col, count_col, out))
+    return number_rows(counts, order, out).withColumn(out, F.col(out).cast("double"))

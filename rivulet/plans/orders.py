@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import MONEY, decode_orders, format_order_events
+from rivulet.session import run_folder
 from rivulet.sources.tables import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -52,11 +53,18 @@ def event_instant(text) -> F.Column:
     def part(start: int, length: int) -> F.Column:
         return F.substring(text, start, length).cast("int")
 
-    exact = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    # A 60th second would be taken for the next minute.
+    exact = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z")
     return F.when(exact, F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
                                               part(15, 2), part(18, 2), F.lit("UTC")))
 
 
+def any_event_instant(text) -> F.Column:
+    """As ``event_instant``, also for ``dd/MM/yyyy HH:mm`` and for a bare date, its midnight."""
+    full = F.regexp_replace(text, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})\z", "$3-$2-$1 $4:00")
+    return event_instant(F.regexp_replace(full, r"^(\d{4}-\d{2}-\d{2})\z", "$1 00:00:00"))
+
+
 def late_events(orders: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per event date and hour: orders, orders with a readable event time,
     orders that reached the broker more than ``late_after_seconds`` after
@@ -90,6 +98,57 @@ def order_resent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return resent_orders(decoded_orders(spark, base_dir, ["order_id", "timestamp"]))
 
 
+CURATED = ["order_product_name", "order_card_type", "order_amount", "order_datetime",
+           "order_country_name", "order_city_name", "order_ecommerce_website_name"]
+
+
+def judged_orders(orders: DataFrame) -> DataFrame:
+    """The latest row of each order with its deliveries, event time and why it is rejected.
+
+    Rows without an order id cannot be told apart as orders, so each is rejected.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    latest = orders.where("order_id is not null").groupBy("order_id").agg(
+        F.max_by(F.struct(*RECORD_KEY, *CURATED), order).alias("row"), F.count(F.lit(1)).alias("deliveries"))
+    unnamed = orders.where("order_id is null").select(
+        "order_id", F.struct(*RECORD_KEY, *CURATED).alias("row"), F.lit(1).cast("long").alias("deliveries"))
+    rows = latest.unionByName(unnamed).select("order_id", "row.*", "deliveries")
+    timed = rows.withColumn("event_time", any_event_instant(F.col("order_datetime")))
+    return timed.withColumn("reason", F.when(F.col("order_id").isNull(), "no order id")
+                            .when(F.col("order_amount").isNull(), "no amount")
+                            .when(F.col("event_time").isNull(), "no event time"))
+
+
+def usual_countries(orders: DataFrame) -> DataFrame:
+    """The country that a city's orders name most often: city, country; ties to the smallest."""
+    named = orders.where("order_city_name is not null and order_country_name is not null")
+    return (named.groupBy(F.col("order_city_name").alias("city"), F.col("order_country_name").alias("country")).count()
+            .groupBy("city").agg(F.min_by("country", F.struct(-F.col("count"), "country")).alias("country")))
+
+
+def curate_orders(orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Writes each order to the clean or to the rejects table under ``folder``; returns both.
+
+    The topic is decoded once: one job judges all orders and routes them by the outcome.
+    """
+    spark = orders.sparkSession
+    (judged_orders(orders).withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("rejected"))
+     .write.partitionBy("outcome").parquet(f"{folder}/judged"))
+    judged = spark.read.parquet(f"{folder}/judged")
+    good = judged.where("outcome = 'clean'")
+    clean = good.join(usual_countries(good), F.col("order_city_name") == F.col("city"), "left").select(
+        "order_id", "order_product_name", "order_card_type", "order_amount", "event_time", "country",
+        "order_city_name", "order_ecommerce_website_name", "deliveries")
+    clean.write.parquet(f"{folder}/orders")
+    judged.where("outcome = 'rejected'").drop("outcome").write.parquet(f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/orders"), spark.read.parquet(f"{folder}/rejects")
+
+
+def orders_curated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One clean row per order; orders that can't be used are set aside with the reason."""
+    return curate_orders(decoded_orders(spark, base_dir), run_folder(spark, "orders-curated"))[0]
+
+
 def order_events_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return format_order_events(read_table(spark, base_dir, "orders"),
                                read_table(spark, base_dir, "customer"),
@@ -164,3 +223,26 @@ SELECT o_orderkey AS order_id, json_object(
   'order_city_name', 'city-' || (c_custkey % 3),
   'order_ecommerce_website_name', 'site-' || (o_orderkey % 4))::VARCHAR AS value
 FROM orders JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey"""
+
+ORDERS_CURATED_SQL = f"""
+WITH d AS ({DECODED_ORDERS_SQL}),
+l AS (SELECT *, count(*) OVER (PARTITION BY order_id) AS deliveries,
+    row_number() OVER (PARTITION BY order_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS place
+  FROM d WHERE order_id IS NOT NULL),
+e AS (SELECT *, CASE
+    WHEN regexp_full_match(order_datetime, '\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
+      THEN TRY_CAST(order_datetime || '+00' AS TIMESTAMPTZ)
+    WHEN regexp_full_match(order_datetime, '\\d{{4}}-\\d\\d-\\d\\d')
+      THEN TRY_CAST(order_datetime || ' 00:00:00+00' AS TIMESTAMPTZ)
+    WHEN regexp_full_match(order_datetime, '\\d\\d/\\d\\d/\\d{{4}} \\d\\d:\\d\\d')
+      THEN TRY_CAST(substr(order_datetime, 7, 4) || '-' || substr(order_datetime, 4, 2) || '-' ||
+        substr(order_datetime, 1, 2) || substr(order_datetime, 11) || ':00+00' AS TIMESTAMPTZ) END AS event_time
+  FROM l WHERE place = 1),
+g AS (SELECT * FROM e WHERE order_amount IS NOT NULL AND event_time IS NOT NULL),
+c AS (SELECT order_city_name AS city, order_country_name AS country, row_number() OVER (
+    PARTITION BY order_city_name ORDER BY count(*) DESC, order_country_name) AS place
+  FROM g WHERE order_city_name IS NOT NULL AND order_country_name IS NOT NULL
+  GROUP BY order_city_name, order_country_name)
+SELECT order_id, order_product_name, order_card_type, order_amount, event_time, c.country, order_city_name,
+  order_ecommerce_website_name, deliveries
+FROM g LEFT JOIN c ON c.city = g.order_city_name AND c.place = 1"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.ml.features import (AGE_BY_SALUTATION, SALUTATION_GROUPS, extract_salutation,
-                                 fill_by_group, holdout_bucket, index_strings, recode_values)
+                                 fill_by_group, group_mean_fill, holdout_bucket, index_strings,
+                                 recode_values)
 from rivulet.operators import metrics, profiling
 from rivulet.sources.schemas import PASSENGERS
 from rivulet.sources.tables import read_table
@@ -107,6 +108,13 @@ def with_split(df: DataFrame, train_share: int = 70) -> DataFrame:
     return df.withColumns({"bucket": b, "split": F.when(b < train_share, "train").otherwise("test")})
 
 
+def passenger_age_group_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing ages filled with the mean age of passengers of the same salutation."""
+    initial = recode_values(extract_salutation(F.col("Name")), SALUTATION_GROUPS)
+    named = load_passengers(spark, base_dir).select("PassengerId", initial.alias("Initial"), "Age")
+    return group_mean_fill(named, "Age", "Initial", "age_filled")
+
+
 def passenger_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_split(load_passengers(spark, base_dir)).select("PassengerId", "bucket", "split")
 
@@ -214,6 +222,12 @@ SELECT Initial, count(*) AS passengers, count(age) AS with_age, avg(age) AS mean
   round(avg(age), 0) AS fill_age
 FROM p GROUP BY Initial"""
 
+PASSENGER_AGE_GROUP_FILL_SQL = f"""
+WITH a AS (SELECT *, coalesce(regexp_extract(Name, '([A-Za-z]+)\\.', 1), '') AS s FROM passengers),
+p AS (SELECT PassengerId, {_INITIAL} AS Initial, CASE WHEN NOT isnan(Age) THEN Age END AS age FROM a),
+m AS (SELECT *, round(avg(age) OVER (PARTITION BY Initial), 0) AS fill FROM p)
+SELECT PassengerId, Initial, coalesce(age, fill) AS Age, age IS NULL AND fill IS NOT NULL AS age_filled FROM m"""
+
 PASSENGER_HOLDOUT_SPLIT_SQL = """
 SELECT PassengerId, CAST(('0x' || substr(md5(CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT % 100 AS INTEGER) AS bucket,
   CASE WHEN ('0x' || substr(md5(CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT % 100 < 70

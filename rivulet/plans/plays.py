@@ -21,7 +21,7 @@ from rivulet.operators import quality
 from rivulet.operators.ordered import folded_before, sorted_partitions
 from rivulet.operators.relational import filter_lookback, latest_per_key
 from rivulet.session import run_folder
-from rivulet.sources.keyed import table_append_new, table_create, table_replace
+from rivulet.sources.keyed import table_append_new, table_create, table_drop, table_exists, table_replace
 from rivulet.sources.schemas import LISTEN_PULLS
 from rivulet.sources.tables import read_table
 
@@ -174,6 +174,27 @@ def play_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.plays
 
 
+def rebuild_play_tables(pulls: DataFrame, target: str) -> LoadResult:
+    """Drops the plays and daily-count tables under ``target`` and loads both anew.
+
+    A table that is missing is an error, and then neither is dropped.
+    """
+    spark, tables = pulls.sparkSession, [f"{target}/{name}" for name in ("plays", "daily_counts")]
+    for path in tables:
+        if not table_exists(spark, path):
+            raise FileNotFoundError(f"no table at {path}")
+    for path in tables:
+        table_drop(spark, path)
+    return load_play_history(pulls, target)
+
+
+def play_tables_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily counts after both play tables were loaded, dropped and loaded again."""
+    pulls, target = load_pulls(spark, base_dir), run_folder(spark, "play-rebuild")
+    load_play_history(pulls, target)
+    return rebuild_play_tables(pulls, target).daily_counts
+
+
 def covered_spans(pulls: DataFrame, page: int = 50) -> DataFrame:
     """The span of time of which each pull returned every play: account_id, start, end.
 
@@ -263,3 +284,7 @@ SELECT account_id, played_at, arg_min(song_name, (pulled_at, pull_id)) AS song_n
   arg_min(artist_name, (pulled_at, pull_id)) AS artist_name,
   arg_min(timestamp, (pulled_at, pull_id)) AS timestamp
 FROM ok GROUP BY account_id, played_at"""
+
+PLAY_TABLES_REBUILD_SQL = f"""
+SELECT account_id, timestamp || '-' || artist_name AS ID, timestamp, artist_name, count(*) AS count
+FROM ({PLAY_HISTORY_LOAD_SQL}) GROUP BY account_id, timestamp, artist_name"""

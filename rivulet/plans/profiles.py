@@ -3,17 +3,18 @@ and from the topic to a keyed table of each person's latest profile."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import encode_profiles, flatten_profiles as flatten_fetches
+from rivulet.functions.records import decode_profiles, encode_profiles, flatten_profiles as flatten_fetches
+from rivulet.operators.ordered import folded_before, number_rows, sorted_partitions
 from rivulet.session import run_folder
 from rivulet.sources.keyed import table_exists
 from rivulet.sources.messages import landed_topic_stream, message_sink, message_source
 from rivulet.sources.schemas import PROFILE_FETCHES, PROFILE_FIELDS
 from rivulet.sources.tables import read_table
 from rivulet.streaming import profiles as job
-from rivulet.streaming.archive import TopicArchive
+from rivulet.streaming.archive import RECORD_KEY, TopicArchive
 from rivulet.streaming.watch import watch
 
 PROFILE_TOPIC = "user-profiles"
@@ -32,7 +33,8 @@ def flatten_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_message_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flattened profiles as ``(fetch_id, key, value)`` topic messages."""
+    """Publishes the landed profiles to the profile topic and returns their messages."""
+    publish_profiles(load_fetches(spark, base_dir), f"{run_folder(spark, 'profile-messages')}/topic")
     return encode_profiles(flatten_profiles(spark, base_dir))
 
 
@@ -54,24 +56,39 @@ def profile_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_profiles(fetches: DataFrame, topic_location: str, fmt: str = "files") -> None:
-    """Publish each non-empty response as a profile message.
+    """Publish each non-empty response as a profile message, keyed by its fetch id.
 
-    The fetch time is the record time and the fetch id its offset, so records
-    order by fetch time, ties by fetch id; one name always maps to one topic
-    partition.  With the file-backed topic, fetches already published are
-    skipped, so publishing a grown set of responses adds only the new ones.
+    Messages of one name go to one topic partition, in the order they were fetched (ties by
+    fetch id); those without a name are dealt to all partitions.  Responses that were
+    published before are skipped, so publishing a grown set adds only the new ones, after
+    the others.
     """
     spark = fetches.sparkSession
     messages = encode_profiles(flatten_fetches(fetches), "fetched_at", "full_name")
+    first = 0
     if fmt == "files" and table_exists(spark, topic_location):
-        sent = spark.read.parquet(topic_location).select(F.col("offset").alias("fetch_id"))
-        messages = messages.join(sent, "fetch_id", "left_anti")
-    message_sink(messages.select("key", "value", F.col("full_name").alias("partition_key"),
-                                 F.col("fetched_at").alias("timestamp"),
-                                 F.col("fetch_id").alias("offset")),
+        sent = spark.read.parquet(topic_location)
+        first = (sent.agg(F.max("offset")).first()[0] or 0) + 1
+        messages = messages.join(sent.select(fetch_of_key().alias("fetch_id")), "fetch_id", "left_anti")
+    numbered = number_rows(messages, [F.col("fetched_at").asc(), F.col("fetch_id").asc()])
+    message_sink(numbered.select(F.col("fetch_id").cast("string").cast("binary").alias("key"), "value",
+                                 F.coalesce("full_name", F.col("fetch_id").cast("string")).alias("partition_key"),
+                                 F.col("fetched_at").alias("timestamp"), (F.col("number") + first).alias("offset")),
                  topic_location, PROFILE_TOPIC, fmt=fmt)
 
 
+def fetch_of_key() -> Column:
+    return F.col("key").cast("string").cast("long")
+
+
+def profile_topic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes all landed profiles and reads the topic back, decoded."""
+    topic = f"{run_folder(spark, 'profile-topic')}/topic"
+    publish_profiles(load_fetches(spark, base_dir), topic)
+    return decode_profiles(spark.read.parquet(topic), keep=["key", "partition", "offset"]).select(
+        fetch_of_key().alias("fetch_id"), "partition", "offset", *PROFILE_FIELDS)
+
+
 def ingest_profiles(fetches: DataFrame, root: str) -> job.KeyedUpsertTable:
     """Responses to messages on the topic, then the topic to the keyed table."""
     spark = fetches.sparkSession
@@ -108,6 +125,37 @@ def profile_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     return moves(records.distinct())
 
 
+def profile_versions(records: DataFrame) -> DataFrame:
+    """Every version of each person's profile and when it was current.
+
+    A version begins where any field differs from the record just before it (two nulls are
+    equal), so going back to an earlier profile begins one and a repeat does not.
+    ``valid_to`` is when the next one began.  A name with very many records is spread over
+    many tasks.
+    """
+    fields = [name for name in PROFILE_FIELDS if name != "full_name"]
+    named = records.where("full_name is not null").select(
+        "full_name", "timestamp", "partition", "offset", F.struct(*fields).alias("fields"))
+    order = [F.col(name).asc() for name in ("full_name", "timestamp", "partition", "offset")]
+    rows = folded_before(sorted_partitions(named, order), "fields", "last", "previous", ["full_name"])
+    begins = F.col("previous").isNull() | ~F.col("fields").eqNullSafe(F.col("previous"))
+    counted = folded_before(rows.withColumn("begins", begins.cast("int")), "begins", "sum", "begun", ["full_name"])
+    versions = counted.groupBy("full_name", (F.col("begun") + F.col("begins")).cast("int").alias("version")).agg(
+        F.any_value("fields").alias("fields"), F.min("timestamp").alias("valid_from"),
+        F.count(F.lit(1)).alias("records")).checkpoint()
+    following = versions.select("full_name", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["full_name", "version"], "left").select(
+        "full_name", "version", "fields.*", "valid_from", "valid_to", "records")
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history table of all profiles that the topic holds."""
+    path = f"{run_folder(spark, 'profile-history')}/versions"
+    records = job.stream_profiles(read_table(spark, base_dir, "profile_messages")).dropDuplicates(RECORD_KEY)
+    profile_versions(records).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 FLATTEN_PROFILES_SQL = """
 SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at,
   p.name.title || '. ' || p.name.first || ' ' || p.name.last AS full_name,
@@ -159,3 +207,22 @@ SELECT full_name, count(*) AS records, count(DISTINCT city) AS cities,
   arg_max(city, ("timestamp", "partition", "offset")) AS latest_city
 FROM ({PROFILE_STREAM_DECODE_SQL}) WHERE full_name IS NOT NULL
 GROUP BY full_name HAVING count(DISTINCT city) > 1"""
+
+PROFILE_HISTORY_SQL = f"""
+WITH r AS (SELECT *, struct_pack({", ".join(f"{c} := {c}" for c in PROFILE_FIELDS if c != "full_name")}) AS fields
+  FROM ({PROFILE_STREAM_DECODE_SQL}) WHERE full_name IS NOT NULL),
+b AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR fields IS DISTINCT FROM lag(fields) OVER w THEN 1 ELSE 0 END AS begins
+  FROM r WINDOW w AS (PARTITION BY full_name ORDER BY "timestamp", "partition", "offset")),
+v AS (SELECT *, CAST(sum(begins) OVER (PARTITION BY full_name ORDER BY "timestamp", "partition", "offset") AS INTEGER) AS version
+  FROM b),
+g AS (SELECT full_name, version, any_value(fields) AS fields, min("timestamp") AS valid_from, count(*) AS records
+  FROM v GROUP BY full_name, version)
+SELECT full_name, version, {", ".join(f"fields.{c} AS {c}" for c in PROFILE_FIELDS if c != "full_name")}, valid_from,
+  lead(valid_from) OVER (PARTITION BY full_name ORDER BY version) AS valid_to, records FROM g"""
+
+PROFILE_UPSERT_COMPACTION_SQL = f"""
+SELECT full_name, {", ".join(c for c in PROFILE_FIELDS if c != "full_name")}, "timestamp", "partition", "offset"
+FROM ({PROFILE_STREAM_DECODE_SQL}) WHERE full_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1"""
+
+PROFILE_TOPIC_SQL = f"""SELECT fetch_id, {", ".join(PROFILE_FIELDS)} FROM ({FLATTEN_PROFILES_SQL})"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.ml import models
 from rivulet.ml.features import assemble_features, scale_features
 from rivulet.operators import profiling
+from rivulet.operators.metrics import cluster_quality
 from rivulet.sources.schemas import INTRUSION_SESSIONS
 from rivulet.sources.tables import read_table
 
@@ -63,6 +64,23 @@ def session_clustering_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustered(load_sessions(spark, base_dir))
 
 
+def session_cluster_count(spark: SparkSession, base_dir: str, most: int = 6) -> DataFrame:
+    """How well the sessions fall into 2 to ``most`` clusters, and the best number of them.
+
+    The number with the greatest silhouette is chosen, so it suggests how many attackers
+    there were; ties go to fewer.
+    """
+    points = scaled_points(load_sessions(spark, base_dir))
+    found = []
+    with models.persisted(points):
+        for k in range(2, most + 1):
+            assigned = models.kmeans(points, k, features="scaled", runs=6).transform(points)
+            found.append((k, *cluster_quality(assigned, SCALED, "prediction").first()))
+    best = max(found, key=lambda row: (row[2], -row[0]))
+    return spark.createDataFrame([(*row, row is best) for row in found],
+                                 "k int, within_ss double, silhouette double, chosen boolean")
+
+
 SESSION_DESCRIBE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
     f"stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max FROM intrusion_sessions"

@@ -25,9 +25,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+#: Tables that this process has created, the only ones that it drops.
+_created: set[str] = set()
+
+
 def table_create(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty table unless one exists (``CREATE TABLE IF NOT EXISTS``)."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    if not table_exists(spark, path):
+        spark.createDataFrame([], schema).write.parquet(path)
+        _created.add(path)
 
 
 def table_append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
@@ -53,6 +59,16 @@ def table_replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def table_drop(spark: SparkSession, name: str) -> None:
-    """Drop a catalog table; a missing table is an error."""
-    spark.sql(f"DROP TABLE {name}")
+def table_drop(spark: SparkSession, path: str) -> None:
+    """Drop a table with all its rows; a missing table is an error.
+
+    Only tables that ``table_create`` made in this process are dropped.  Any other folder is
+    refused, so a wrong path can't destroy data.
+    """
+    if not table_exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
+    if path not in _created:
+        raise PermissionError(f"the table at {path} was not created by this process")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _created.remove(path)

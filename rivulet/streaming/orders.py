@@ -172,12 +172,23 @@ class OrderJobPaths:
 SERIES = {"card": "order_card_type", "country": "order_country_name"}
 
 
-def totals_of(paths: OrderJobPaths, name: str) -> RunningTotals:
+def totals_of(paths: OrderJobPaths, name: str, archive: TopicArchive | None = None) -> RunningTotals:
     """The writer of one of the two changelogs."""
-    return RunningTotals(order_archive(paths.archive), SERIES[name], f"{paths.root}/totals/{name}",
+    return RunningTotals(archive or order_archive(paths.archive), SERIES[name], f"{paths.root}/totals/{name}",
                          ChangelogWriter({"card": paths.card_log, "country": paths.country_log}[name]))
 
 
+def rebuild_totals(spark: SparkSession, archive: TopicArchive, root: str) -> OrderJobPaths:
+    """Brings both changelogs under ``root`` up to the archive, from nothing if they are new.
+
+    Totals that were lost, with or without the progress of their queries, are rebuilt under
+    a new root; calling this again, or starting the order job there, carries on from them.
+    """
+    paths = OrderJobPaths(root)
+    watch([totals_sink(totals_of(paths, name, archive), spark, paths.checkpoint(name)) for name in SERIES])
+    return paths
+
+
 def order_analytics(messages: DataFrame, paths: OrderJobPaths, trigger: dict | None = None,
                     card: bool = True, country: bool = True) -> list[StreamingQuery]:
     """The whole order job: the topic feeds the hourly archive, and the archive the

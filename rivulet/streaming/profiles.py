@@ -11,6 +11,7 @@ split into batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +25,7 @@ from rivulet.sources.keyed import table_exists
 from rivulet.sources.schemas import PROFILE_FIELDS
 
 ORDER = ["timestamp", "partition", "offset"]
+MERGE_SCHEMA = "upto long, folder string"
 
 
 def stream_profiles(messages: DataFrame) -> DataFrame:
@@ -61,20 +63,21 @@ class KeyedUpsertTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.versions))
 
-    @property
-    def snapshots(self) -> str:
-        return f"{self.path}/snapshots"
+    def _merges(self, spark: SparkSession) -> DataFrame:
+        """The log of merges, (upto, folder): a snapshot counts once its entry is there."""
+        path = f"{self.path}/merges"
+        return (spark.read.schema(MERGE_SCHEMA).parquet(path) if table_exists(spark, path)
+                else spark.createDataFrame([], MERGE_SCHEMA))
 
     def _latest_rows(self, spark: SparkSession) -> DataFrame:
         """Latest stored row per key with its order columns: the newest
         snapshot (if any) plus the versions written after it."""
         stored = spark.read.parquet(self.versions)
         cols = [self.key, *self.value_cols, *self.order]
-        if table_exists(spark, self.snapshots):
-            snaps = spark.read.parquet(self.snapshots)
-            upto = snaps.agg(F.max("upto")).scalar()
-            stored = (snaps.where(F.col("upto") == upto).select(*cols)
-                      .unionByName(stored.where(F.col("batch_id") > upto).select(*cols)))
+        merge = self._merges(spark).orderBy(F.desc("upto")).first()
+        if merge:
+            stored = (spark.read.parquet(f"{self.path}/{merge.folder}").select(*cols)
+                      .unionByName(stored.where(F.col("batch_id") > merge.upto).select(*cols)))
         return latest_per_key(stored, [self.key], list(self.order),
                               [*self.value_cols, *self.order])
 
@@ -82,18 +85,25 @@ class KeyedUpsertTable:
         """One row per key: the fields of its greatest-ordered record."""
         return self._latest_rows(spark).select(self.key, *self.value_cols)
 
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The newest snapshot alone, with the columns that order records."""
+        merge = self._merges(spark).orderBy(F.desc("upto")).first()
+        return spark.read.parquet(f"{self.path}/{merge.folder}")
+
     def compact(self, spark: SparkSession) -> int | None:
         """Fold all versions into a snapshot so later reads start from it.
 
-        Returns the last batch folded in (None when nothing is stored).  The
-        snapshot is written under a new ``upto=N`` folder and only becomes the
-        read base once complete; older folders stay valid.
+        Returns the last batch folded in (None when nothing is stored).  The snapshot gets a
+        folder of its own and becomes the read base with its entry in the log of merges, so a
+        merge that was stopped midway changes nothing.  Without new versions nothing is done.
         """
         upto = spark.read.parquet(self.versions).agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return None
-        rows = self._latest_rows(spark)
-        rows.write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        if upto is None or not self._merges(spark).where(F.col("upto") == upto).isEmpty():
+            return upto
+        folder = f"snapshot-{uuid.uuid4().hex}"
+        self._latest_rows(spark).write.parquet(f"{self.path}/{folder}")
+        (spark.createDataFrame([(upto, folder)], MERGE_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/merges"))
         return upto
 
 
