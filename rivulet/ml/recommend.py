@@ -1,75 +1,70 @@
-"""Factor-model recommendations of unrated items for every user.
+"""The best items that a user has not rated yet, by the factors of a rating model.
 
-Scoring all items for all users is inherent to the task, but materialising
-users x items rows is not: MLlib's blocked top-k keeps only k candidates per
-user.  To stay exact after removing rated items, a user needs k = n +
-(number of items they rated).  Users are grouped by history length (all light
-histories in one group, longer ones by powers of four), and each group asks
-for n plus its bound, so a user with thousands of ratings does not raise k for
-everyone else.
+Every user's score of every item is needed, but not at once: items are taken in blocks whose
+factors are small enough to send to all tasks, users in batches.  A task leaves out what the
+user has rated before it looks for the best, so a long history costs no more than a short one,
+and it keeps all items that tie with the last before it breaks the tie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.session import ensure_checkpoint_dir
-
+#: Items whose factors are sent to the tasks at once, and scores that a task holds.
+ITEMS, SCORES = 100_000, 1 << 23
 
-def history_class(rated_count, light_exponent: int = 8) -> F.Column:
-    """Exponent g of the candidate bound 2^g >= rated_count.
 
-    Histories up to 2^light_exponent share one class (one scoring pass with a
-    somewhat larger k costs less than several passes); longer ones are grouped
-    by powers of four (even g), so a class asks for at most four times the
-    history of its users while the number of passes stays small.
-    """
-    exact = F.ceil(F.log2(F.greatest(rated_count, F.lit(1)).cast("double"))).cast("int")
-    even = (F.ceil(exact / 2) * 2).cast("int")
-    return F.greatest(even, F.lit(light_exponent))
+def best_of(scores: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` greatest finite scores, falling; ties to the first."""
+    known = np.flatnonzero(np.isfinite(scores))
+    if len(known) > n:
+        last = np.partition(scores[known], len(known) - n)[len(known) - n]
+        known = known[scores[known] >= last]
+    return known[np.argsort(-scores[known], kind="stable")][:n]
 
 
-def unseen_candidates(model, users: DataFrame, rated: DataFrame, n: int,
-                      user_col: str, item_col: str, light_exponent: int = 8) -> DataFrame:
-    """Scored unrated items per user: ``(user, item, score)``, holding at least
-    every item that can rank in the user's top ``n`` unrated items.
+def recommend_unseen(users: DataFrame, items: DataFrame, rated: DataFrame, n: int, block: int = ITEMS) -> DataFrame:
+    """Each user's ``n`` best unrated items: user, rank, item and score.
 
-    ``users`` lists the users to serve (one row each); ``rated`` holds the
-    distinct ``(user, item)`` pairs that must not be recommended.
+    ``users`` and ``items`` hold one row each with its number (user, item) and features;
+    ``rated`` the (user, item) pairs to leave out.  Ties go to the smaller item.  A user who
+    rated all items has no row.
     """
-    history = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_rated"))
-    served = users.join(history, user_col, "left").fillna(0, ["_rated"]) \
-        .withColumn("_class", history_class(F.col("_rated"), light_exponent))
-    # One row per served user, reused once per class: write it to the shared
-    # checkpoint folder instead of recomputing the join for every class.
-    ensure_checkpoint_dir(served.sparkSession)
-    served = served.checkpoint(eager=True)
-    classes = sorted(r["_class"] for r in served.select("_class").distinct().collect())
-    candidates = None
-    for g in classes:
-        subset = served.where(F.col("_class") == g).select(user_col)
-        recs = model.recommendForUserSubset(subset, n + (1 << g))
-        part = recs.select(user_col, F.explode("recommendations").alias("_r")).select(
-            user_col, F.col(f"_r.{item_col}").alias(item_col),
-            F.col("_r.rating").cast("double").alias("score"))
-        candidates = part if candidates is None else candidates.unionByName(part)
-    return candidates.join(rated, [user_col, item_col], "left_anti")
-
+    def scored(first: int) -> DataFrame:
+        own = items.where(F.col("item").between(first, first + block - 1)).orderBy("item").toArrow()
+        numbers = own["item"].to_numpy()
+        factors = np.array(own["features"].to_pylist(), np.float64).reshape(len(numbers), -1)
 
-def top_n_per_user(candidates: DataFrame, n: int, user_col: str, tie_col: str) -> DataFrame:
-    """Keep each user's ``n`` best candidates, ranked 1..n by score
-    descending, ties by ``tie_col`` ascending.  A user's candidate list is
-    bounded by n plus their history, so the per-user window stays small."""
-    order = Window.partitionBy(user_col).orderBy(F.col("score").desc(), F.col(tie_col).asc())
-    return (candidates.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= n))
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = max(1, SCORES // max(1, len(numbers)))
+            for batch in batches:
+                for at in range(0, len(batch), step):
+                    part = batch.slice(at, step).to_pydict()
+                    # Rounded, so that items with equal factors tie.
+                    scores = (np.array(part["features"], np.float64) @ factors.T).astype(np.float32)
+                    found = []
+                    for user, own_scores, seen in zip(part["user"], scores, part["seen"]):
+                        own_scores[np.flatnonzero(np.isin(numbers, seen or []))] = -np.inf
+                        found += [(user, numbers[k], own_scores[k]) for k in best_of(own_scores, n)]
+                    columns = list(zip(*found)) or [[], [], []]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                        ["user", "item", "score"])
 
+        near = rated.where(F.col("item").between(first, first + block - 1))
+        history = near.groupBy("user").agg(F.collect_set("item").alias("seen"))
+        return users.join(history, "user", "left").select("user", "features", "seen").mapInArrow(
+            best, "user long, item long, score double")
 
-def recommend_unseen(model, users: DataFrame, rated: DataFrame, n: int,
-                     user_col: str, item_col: str, light_exponent: int = 8) -> DataFrame:
-    """Top ``n`` unrated items per user: ``(user, rank, item, score)``; ties
-    by item id ascending."""
-    candidates = unseen_candidates(model, users, rated, n, user_col, item_col, light_exponent)
-    return top_n_per_user(candidates, n, user_col, item_col).select(
-        user_col, "rank", item_col, "score")
+    last = items.agg(F.max("item")).first()[0]
+    found = scored(0)
+    for first in range(block, (last or 0) + 1, block):
+        found = found.unionByName(scored(first))
+    order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "user", "rank", "item", "score")

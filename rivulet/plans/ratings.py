@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from rivulet.functions.records import md5_bucket
 from rivulet.ml.features import frequency_index
 from rivulet.ml.models import SEED
-from rivulet.ml.recommend import top_n_per_user, unseen_candidates
+from rivulet.ml.recommend import recommend_unseen
 from rivulet.ml.similar import similar_items
+from rivulet.operators.ordered import number_rows
 from rivulet.operators.relational import latest_per_key, top_k
 from rivulet.session import run_folder
 from rivulet.sources.schemas import MOVIE_RATINGS
@@ -93,15 +94,18 @@ def ratings_als_heldout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommendations(model, titles: DataFrame, data: DataFrame, train: DataFrame,
                     n: int = 5) -> DataFrame:
-    """Top ``n`` unrated titles of every training user, ties by title text;
-    item ids are decoded by a join with the title index."""
-    users = train.select("user").distinct()
-    rated = data.select("user", "item").distinct()
-    candidates = unseen_candidates(model, users, rated, n, "user", "item")
-    names = titles.select(F.col("title_index").cast("int").alias("item"), "title")
-    titled = candidates.join(names, "item")
-    return top_n_per_user(titled, n, "user", "title").select(
-        F.col("user").cast("bigint").alias("userId"), "rank", "title", "score")
+    """Top ``n`` unrated titles of every training user, ties by title text."""
+    # Numbered by title, so that the smaller number wins a tie.
+    places = number_rows(titles.select("title", F.col("title_index").cast("int").alias("id")),
+                         [F.col("title").asc()], "place")
+    items = model.itemFactors.join(places, "id").select(F.col("place").alias("item"), "features")
+    users = model.userFactors.select(F.col("id").cast("long").alias("user"), "features").join(
+        train.select(F.col("user").cast("long")).distinct(), "user")
+    rated = data.join(places, F.col("item") == F.col("id")).select(
+        F.col("user").cast("long").alias("user"), F.col("place").alias("item"))
+    best = recommend_unseen(users, items, rated, n)
+    return best.join(places, F.col("item") == F.col("place")).select(
+        F.col("user").alias("userId"), "rank", "title", "score")
 
 
 def recommend_unseen_titles(spark: SparkSession, base_dir: str) -> DataFrame:
