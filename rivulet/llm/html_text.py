@@ -31,11 +31,12 @@ NOISE_TAGS = {"script", "style", "noscript", "template", "head", "title", "nav",
 #: Whole names in class and id, and roles, that mark such elements.  Names that articles use
 #: as well, such as "header", "related" or "search", are not here.
 NOISE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "sponsored", "nav", "navbar", "navigation",
-               "breadcrumb", "breadcrumbs", "footer", "masthead", "sidebar", "cookie-banner", "cookie-consent",
-               "cookie-notice", "comments", "disqus_thread"}
+               "breadcrumb", "breadcrumbs", "footer", "masthead", "sidebar", "notice", "notices", "cookie-banner",
+               "cookie-bar", "cookie-consent", "cookie-notice", "newsletter", "comment", "comments", "comment-list",
+               "commentlist", "comment-section", "comments-area", "comments-section", "disqus_thread"}
 NOISE_ROLES = {"banner", "complementary", "contentinfo", "menu", "navigation", "search"}
 #: Inside an article an id names the subject of a section, except for these.
-NOISE_IDS = {"comments", "disqus_thread"}
+NOISE_IDS = {"comments", "comment-list", "comment-section", "comments-area", "disqus_thread"}
 ARTICLE_TAGS = {"article", "main"}
 #: Elements that hold the page or belong to the article, whatever they are called.
 KEPT_TAGS = ARTICLE_TAGS | {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -45,8 +46,10 @@ INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "d
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ITEM_TAGS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 #: A node is noise when its text has less than this share of the largest possible entropy
-#: and it is on at least half of a site's pages, of which there must be so many.
-IMPORTANCE, PAGES = 0.3, 5
+#: and it is on at least half of a site's different pages, and on more than one.
+IMPORTANCE = 0.3
+#: The part of a task's pages that one host may fill, and how many pages it may have there in any case.
+SHARE, FEW = 0.5, 100
 
 
 class Blocks(HTMLParser):
@@ -88,7 +91,9 @@ class Blocks(HTMLParser):
                 if next((own for own, *_ in reversed(self.open) if own not in INLINE_TAGS), None) == ended:
                     self.handle_endtag(ended)
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        noise = tag in NOISE_TAGS or bool(marks) and self._marked_as_noise(tag, attrs)
+        # The header of an article holds its title.
+        own_header = tag == "header" and any(own == "article" for own, *_ in self.open)
+        noise = tag in NOISE_TAGS and not own_header or bool(marks) and self._marked_as_noise(tag, attrs)
         noise = noise or any(name == "hidden" for name, _ in attrs)
         self.open.append((tag, "" if inline else f"{tag}.{marks}" if marks else tag, noise, tag in ARTICLE_TAGS))
 
@@ -142,12 +147,30 @@ def low_importance(pages: DataFrame) -> DataFrame:
         F.sum("n").alias("uses"), F.sum(F.col("n") * F.log("n")).alias("logs")).checkpoint()
     # Entropy of the contents, as a share of what all-different contents would have.
     entropy = (F.log("uses") - F.col("logs") / F.col("uses")) / F.log("uses")
-    sites = nodes.where(F.col("node").isNull() & (F.col("uses") >= PAGES)).select("host", F.col("uses").alias("pages"))
+    sites = nodes.where(F.col("node").isNull()).select("host", F.col("uses").alias("pages"))
     noise = nodes.where(F.col("node").isNotNull()).join(sites, "host").where(
         (F.col("uses") * 2 >= F.col("pages")) & (F.col("uses") > 1))
     return noise.where(entropy < IMPORTANCE).groupBy("host").agg(F.collect_set("node").alias("noise"))
 
 
+def with_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
+    """Adds the ``noise`` nodes of its host to each page.
+
+    Pages of a host that would fill much of a task are dealt to all tasks; there are fewer
+    than 1 / SHARE such hosts for each task, so their nodes are broadcast.
+    """
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = pages.groupBy("host").count().checkpoint()
+    most = max(FEW, SHARE * (sizes.agg(F.sum("count")).first()[0] or 0) / tasks)
+    large = sizes.where(F.col("count") > most).join(noise, "host", "left").select(
+        F.col("host").alias("large"), F.col("noise").alias("large_noise"))
+    dealt = F.concat(F.lit("\n"), F.xxhash64("page_id", "url").cast("string"))  # no host's name
+    placed = pages.join(F.broadcast(large), F.col("host") == F.col("large"), "left").withColumn(
+        "site", F.when(F.col("large").isNotNull(), dealt).otherwise(F.col("host")))
+    return placed.join(noise.withColumnRenamed("host", "site"), "site", "left").select(
+        *pages.columns, F.coalesce("large_noise", "noise").alias("noise"))
+
+
 def host_of(url: Column) -> Column:
     """The host in lower case; empty where the url has none."""
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -174,7 +197,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     known = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"),
                          host_of(F.col("url")).alias("host"))
     noise = low_importance(known).checkpoint()
-    return known.join(noise, "host", "left").select("page_id", "url", "html", "noise").mapInArrow(
+    return with_noise(known, noise).select("page_id", "url", "html", "noise").mapInArrow(
         extract, "page_id long, url string, text string")
 
 

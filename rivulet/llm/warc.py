@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -131,16 +132,20 @@ def parsed_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:]), payload
 
 
-def _identity(page: int | None) -> str | None:
-    return None if page is None else f"<urn:page:{page}>"
+def _identity(page: int | None) -> str:
+    return f"<urn:uuid:{uuid.uuid4()}>" if page is None else f"<urn:page:{page}>"
 
 
-def write_archives(records: DataFrame, folder: str) -> DataFrame:
+def write_archives(records: DataFrame, folder: str, captured: datetime | None = None) -> DataFrame:
     """Writes each partition of ``records`` as one archive; returns path and n_records.
 
+    ``captured`` (UTC; now, if not given) is the date of all records.
+
     ``records``: page_id, url, html, payload_digest, payload_bytes and refers_to, which is
     null for responses.  Revisits are written without their payload.
     """
+    date = (captured or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.wacz"
         archive, index, at = None, [], 0
@@ -158,9 +163,9 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
                         f"Content-Length: {row['payload_bytes']}\r\n\r\n").encode()
                 data = warc_record({
                     "WARC-Type": "revisit" if revisit else "response",
-                    "WARC-Record-ID": _identity(row["page_id"]), "WARC-Target-URI": url,
+                    "WARC-Record-ID": _identity(row["page_id"]), "WARC-Date": date, "WARC-Target-URI": url,
                     "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
-                    "WARC-Refers-To": _identity(row["refers_to"]),
+                    "WARC-Refers-To": _identity(row["refers_to"]) if revisit else None,
                     "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                     if revisit else None,
                     "Content-Type": "application/http; msgtype=response",
@@ -208,7 +213,7 @@ def read_records(ranges: DataFrame) -> DataFrame:
     a record whose headers say otherwise is an error.  Revisits have only their headers.
     """
     def number(identity: str | None) -> int | None:
-        return int(identity[len("<urn:page:"):-1]) if identity else None
+        return int(identity[len("<urn:page:"):-1]) if identity and identity.startswith("<urn:page:") else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

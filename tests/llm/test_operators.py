@@ -3,6 +3,7 @@ made-up rows that include nulls, empty and long texts, ties and repeated rows.""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import re
@@ -183,8 +184,13 @@ def test_archives_round_trip(spark):
         (None, "response", None), (4, "response", None)])
     assert {r.payload_digest for r in found if r.page_id in (1, 2)} == {hashlib.sha1(large.encode()).hexdigest()}
     assert {r.html for r in found if r.record_type == "response" and r.page_id == 2} == {large}
-    path = archives.first().path.removeprefix("file://")
-    assert zipfile.ZipFile(path).testzip() is None
+    for row in archives.collect():
+        archive = zipfile.ZipFile(row.path.removeprefix("file://"))
+        assert archive.testzip() is None
+        heads = gzip.decompress(archive.read(warc.RECORDS)).split(b"WARC/1.1\r\n")[1:]
+        assert len(heads) == row.n_records
+        for field in (b"WARC-Type: ", b"WARC-Record-ID: <urn:", b"WARC-Date: 20", b"Content-Length: "):
+            assert all(field in head for head in heads)
 
 
 @pytest.mark.parametrize("digest, size", [(hashlib.sha1(b"other").hexdigest(), 4), (hashlib.sha1(b"page").hexdigest(), 5)])
@@ -212,12 +218,31 @@ def test_page_text(spark):
     ('<body class="sidebar"><div class="with-sidebar"><p>a</p></div><div class="wide sidebar">b</div></body>', "a"),
     ('<article><h2 id="related-work">a</h2><section id="search-results">b</section></article>', "a b"),
     ('<main class="ad"><h1 class="masthead">a</h1><section id="navigation">b</section></main>', "a b"),
+    ('<header>x</header><article><header><h1>a</h1></header><p>b</p><div class="notice">c</div></article>', "a b"),
+    ('<div class="cookie-bar">x</div><p>a</p><div class="comment"><p>y</p></div><ul class="comment-list"><li>z</ul>', "a"),
     ('<article>a<div class="ad">b</div><div id="comments">c</div><div role="search">d</div></article>', "a"),
 ])
 def test_marks_that_wrap_a_page_or_belong_to_its_article(html, text):
     assert " ".join(block for *_, block in html_text.Blocks(html).blocks) == text
 
 
+def test_a_site_of_many_pages_is_spread(spark, monkeypatch):
+    """Made-up pages: one host has most of them, and each page gets its own host's noise."""
+    rows = [(k, "http://big/" if k % 5 else f"http://small{k % 3}/", "big" if k % 5 else f"small{k % 3}", "") for k in range(500)]
+    pages = spark.createDataFrame([*rows, (None, None, "big", "")], "page_id long, url string, host string, html string")
+    noise = spark.createDataFrame([("big", [1, 2]), ("small0", [3])], "host string, noise array<long>")
+    found = html_text.with_noise(pages, noise)
+    assert {(r.host, tuple(r.noise or ())) for r in found.select("host", "noise").distinct().collect()} == {
+        ("big", (1, 2)), ("small0", (3,)), ("small1", ()), ("small2", ())}
+    assert found.count() == 501
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = html_text.with_noise(pages, noise).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) == 8 and max(row["count"] for row in sizes) < 501 / 3
+
+
 def test_copies_of_a_page_are_no_template(spark):
     """Made-up pages of two sites: eight copies among ten, and copies among pages with a template."""
     page = "<div id=slogan>Buy now</div><div id=text><p>{}</p></div>"
