@@ -128,14 +128,18 @@ def digits_to_int(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
+def full_name(name: Column) -> Column:
+    """``Title. First Last`` of a profile's name; null if a part is missing."""
+    return F.concat(name["title"], F.lit(". "), name["first"], F.lit(" "), name["last"])
+
+
 def flatten_profiles(fetches: DataFrame) -> DataFrame:
     """The first person of each non-empty profile response as nine typed fields."""
     person = F.get(F.col("results"), 0)
     name, loc = person["name"], person["location"]
     return (fetches.where(F.size("results") > 0)
             .select("fetch_id", "fetched_at",
-                    F.concat(name["title"], F.lit(". "), name["first"], F.lit(" "),
-                             name["last"]).alias("full_name"),
+                    full_name(name).alias("full_name"),
                     person["gender"].alias("gender"),
                     F.concat(loc["street"]["number"].cast("string"), F.lit(", "),
                              loc["street"]["name"]).alias("location"),

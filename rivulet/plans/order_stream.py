@@ -7,9 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.records import decode_orders
 from rivulet.session import run_folder
 from rivulet.sources.messages import landed_topic_stream
 from rivulet.streaming import orders as job
+from rivulet.streaming.profiles import KeyedUpsertTable, upsert_sink
+from rivulet.streaming.watch import watch
 
 
 def _run(spark: SparkSession, base_dir: str, purpose: str, **which) -> job.OrderJobPaths:
@@ -50,3 +53,24 @@ def order_stream_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
     return (card.select(F.lit("card_type").alias("dimension"), "label", "total_sales")
             .unionByName(country.select(F.lit("country").alias("dimension"), "label",
                                         "total_sales")))
+
+
+def totals_per_order(orders: DataFrame) -> DataFrame:
+    """Orders and exact sales per card type and per country, from one row per order."""
+    labels = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(key).alias("label"))
+                       for name, key in (("card_type", "order_card_type"), ("country", "order_country_name"))])
+    return orders.select("order_amount", F.explode(labels).alias("of")).groupBy("of.dimension", "of.label").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").cast("double").alias("total_sales"))
+
+
+def sales_totals_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals over the latest record of every order, however often and late it was sent again.
+
+    The stream keeps a table keyed on the order; a later record replaces the earlier one, so
+    what that one added is gone from the totals.
+    """
+    root = run_folder(spark, "totals-per-order")
+    table = KeyedUpsertTable(f"{root}/orders", "order_id", value_cols=["order_amount", "order_card_type", "order_country_name"])
+    stream = decode_orders(landed_topic_stream(spark, base_dir, "order_messages"))
+    watch([upsert_sink(stream, table, f"{root}/checkpoint")])
+    return totals_per_order(table.current(spark))

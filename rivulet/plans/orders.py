@@ -149,6 +149,39 @@ def orders_curated(spark: SparkSession, base_dir: str) -> DataFrame:
     return curate_orders(decoded_orders(spark, base_dir), run_folder(spark, "orders-curated"))[0]
 
 
+def sales_report(orders: DataFrame) -> DataFrame:
+    """Sales of curated orders per day: in total, per country and per city.
+
+    Orders are summed once per day, city and product; all levels are made of those sums.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    sums = orders.groupBy(day.alias("day"), "country", F.col("order_city_name").alias("city"),
+                          F.col("order_product_name").alias("product")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("sales"))
+    none = F.lit(None).cast("string")
+    levels = F.array(*[F.struct(F.lit(name).alias("level"), country.alias("country"), city.alias("city")) for name, country, city in (
+        ("all", none, none), ("country", F.col("country"), none), ("city", F.col("country"), F.col("city")))])
+    group = ["day", "level", "country", "city"]
+    products = sums.select("day", "product", "orders", "sales", F.explode(levels).alias("of")).groupBy(
+        "day", "of.level", "of.country", "of.city", "product").agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
+    best = F.when(F.col("product").isNotNull(), F.struct(-F.col("sales"), "product"))
+    report = products.groupBy(*group).agg(
+        F.sum("orders").alias("orders"), F.sum("sales").cast("double").alias("total_sales"),
+        F.min_by("product", best).alias("top_product"))
+    before = report.select(F.date_add("day", 1).alias("next_day"), *[F.col(c).alias(f"of_{c}") for c in group[1:]],
+                           F.col("total_sales").alias("previous"))
+    same = F.col("day") == F.col("next_day")
+    for name in group[1:]:
+        same = same & F.col(name).eqNullSafe(F.col(f"of_{name}"))
+    return report.join(before, same, "left").select(
+        *group, "orders", "total_sales", F.coalesce("previous", F.lit(0.0)).alias("previous_sales"), "top_product")
+
+
+def daily_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's sales beside those of the day before, every order counted once."""
+    return sales_report(orders_curated(spark, base_dir))
+
+
 def order_events_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return format_order_events(read_table(spark, base_dir, "orders"),
                                read_table(spark, base_dir, "customer"),
@@ -246,3 +279,22 @@ c AS (SELECT order_city_name AS city, order_country_name AS country, row_number(
 SELECT order_id, order_product_name, order_card_type, order_amount, event_time, c.country, order_city_name,
   order_ecommerce_website_name, deliveries
 FROM g LEFT JOIN c ON c.city = g.order_city_name AND c.place = 1"""
+
+DAILY_SALES_REPORT_SQL = f"""
+WITH o AS (SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS day FROM ({ORDERS_CURATED_SQL})),
+l AS (SELECT day, 'all' AS level, NULL AS country, NULL AS city, order_product_name AS product, order_amount FROM o
+  UNION ALL SELECT day, 'country', country, NULL, order_product_name, order_amount FROM o
+  UNION ALL SELECT day, 'city', country, order_city_name, order_product_name, order_amount FROM o),
+p AS (SELECT day, level, country, city, product, count(*) AS orders, sum(order_amount) AS sales FROM l GROUP BY ALL),
+r AS (SELECT day, level, country, city, sum(orders) AS orders, sum(sales) AS sales,
+    arg_min(product, (-sales, product)) FILTER (product IS NOT NULL) AS top_product FROM p GROUP BY ALL)
+SELECT r.day, r.level, r.country, r.city, r.orders, CAST(r.sales AS DOUBLE), CAST(coalesce(b.sales, 0) AS DOUBLE), r.top_product
+FROM r LEFT JOIN r b ON b.day + 1 = r.day AND b.level = r.level AND b.country IS NOT DISTINCT FROM r.country
+  AND b.city IS NOT DISTINCT FROM r.city"""
+
+SALES_TOTALS_PER_ORDER_SQL = f"""
+WITH o AS (SELECT * FROM ({DECODED_ORDERS_SQL}) WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1)
+SELECT 'card_type' AS dimension, order_card_type AS label, count(*) AS orders, CAST(sum(order_amount) AS DOUBLE) AS total_sales
+FROM o GROUP BY order_card_type
+UNION ALL SELECT 'country', order_country_name, count(*), CAST(sum(order_amount) AS DOUBLE) FROM o GROUP BY order_country_name"""

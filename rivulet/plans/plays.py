@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,6 +195,45 @@ def play_tables_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     return rebuild_play_tables(pulls, target).daily_counts
 
 
+def longest_runs(days: DataFrame) -> DataFrame:
+    """The longest run of calendar days of each listener: account_id, longest_run, run_start.
+
+    ``days`` has one row per account_id and timestamp, a text; those that are no dates are in
+    no run.  A listener has one row per day here, however much they played.
+    """
+    date = F.when(F.col("timestamp").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date("timestamp", "yyyy-MM-dd"))
+    dated = days.select("account_id", date.alias("day")).where("day is not null")
+    # Neighbouring days have the same distance from their row numbers.
+    number = F.row_number().over(Window.partitionBy("account_id").orderBy("day"))
+    runs = dated.withColumn("run", F.date_sub("day", number)).groupBy("account_id", "run").agg(
+        F.count(F.lit(1)).cast("int").alias("length"), F.min("day").alias("start"))
+    return runs.groupBy("account_id").agg(
+        F.max("length").alias("longest_run"), F.min_by("start", F.struct(-F.col("length"), "start")).alias("run_start"))
+
+
+def recap(plays: DataFrame) -> DataFrame:
+    """One row per listener: how much, how often and what they played most."""
+    songs = plays.groupBy("account_id", "song_name", "artist_name").count()
+    artists = songs.groupBy("account_id", "artist_name").agg(F.sum("count").alias("count"))
+    song = F.struct("song_name", "artist_name")
+    by_song = songs.groupBy("account_id").agg(
+        F.sum("count").alias("plays"), F.count(F.lit(1)).alias("songs"),
+        F.min_by(song, F.struct(-F.col("count"), "song_name", "artist_name")).alias("top"))
+    by_artist = artists.groupBy("account_id").agg(
+        F.min_by("artist_name", F.struct(-F.col("count"), "artist_name")).alias("top_artist"))
+    days = plays.select("account_id", "timestamp").distinct()
+    return (by_song.join(by_artist, "account_id").join(days.groupBy("account_id").agg(F.count(F.lit(1)).alias("days")), "account_id")
+            .join(longest_runs(days), "account_id", "left").select(
+                "account_id", "plays", "days", "songs", "top_artist", F.col("top.song_name").alias("top_song"),
+                F.col("top.artist_name").alias("top_song_artist"), F.coalesce("longest_run", F.lit(0)).alias("longest_run"),
+                "run_start"))
+
+
+def listener_recap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listener's history summed up, from the loaded plays table."""
+    return recap(play_history_load(spark, base_dir))
+
+
 def covered_spans(pulls: DataFrame, page: int = 50) -> DataFrame:
     """The span of time of which each pull returned every play: account_id, start, end.
 
@@ -288,3 +327,18 @@ FROM ok GROUP BY account_id, played_at"""
 PLAY_TABLES_REBUILD_SQL = f"""
 SELECT account_id, timestamp || '-' || artist_name AS ID, timestamp, artist_name, count(*) AS count
 FROM ({PLAY_HISTORY_LOAD_SQL}) GROUP BY account_id, timestamp, artist_name"""
+
+LISTENER_RECAP_SQL = f"""
+WITH p AS ({PLAY_HISTORY_LOAD_SQL}),
+s AS (SELECT account_id, song_name, artist_name, count(*) AS n FROM p GROUP BY ALL),
+ts AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY n DESC, song_name, artist_name) = 1),
+ta AS (SELECT account_id, artist_name, sum(n) AS n FROM s GROUP BY account_id, artist_name),
+tb AS (SELECT * FROM ta QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY n DESC, artist_name) = 1),
+d AS (SELECT DISTINCT account_id, TRY_CAST(timestamp AS DATE) AS day FROM p),
+i AS (SELECT account_id, day, day - CAST(row_number() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS run FROM d),
+r AS (SELECT account_id, run, count(*) AS length, min(day) AS start FROM i GROUP BY account_id, run),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY length DESC, start) = 1)
+SELECT p.account_id, count(*) AS plays, count(DISTINCT timestamp) AS days,
+  count(DISTINCT (p.song_name, p.artist_name)) AS songs, any_value(tb.artist_name), any_value(ts.song_name),
+  any_value(ts.artist_name), any_value(l.length), any_value(l.start)
+FROM p JOIN ts USING (account_id) JOIN tb USING (account_id) JOIN l USING (account_id) GROUP BY p.account_id"""

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import decode_profiles, encode_profiles, flatten_profiles as flatten_fetches
+from rivulet.functions.records import decode_profiles, encode_profiles, flatten_profiles as flatten_fetches, full_name
+from rivulet.operators.linking import linked_groups
 from rivulet.operators.ordered import folded_before, number_rows, sorted_partitions
 from rivulet.session import run_folder
 from rivulet.sources.keyed import table_exists
@@ -156,6 +157,35 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def people(fetches: DataFrame) -> DataFrame:
+    """The distinct people behind all profiles of all responses.
+
+    Profiles with the same email and the same phone or date of birth are one person, also
+    through others.  A person is named by their first profile and described by the last.
+    """
+    profile = F.col("profile")
+    rows = fetches.select("fetched_at", "fetch_id", F.posexplode("results").alias("position", "profile")).where(
+        "profile is not null").select(
+        F.struct("fetched_at", "fetch_id", "position").alias("place"), profile["email"].alias("email"),
+        profile["phone"].alias("phone"), profile["dob"]["date"].alias("born"), full_name(profile["name"]).alias("full_name"),
+        profile["location"]["city"].alias("city"), profile["location"]["country"].alias("country"))
+    linked = F.col("email").isNotNull() & (F.col("phone").isNotNull() | F.col("born").isNotNull())
+    found = linked_groups(rows.where(linked), [["email", "phone"], ["email", "born"]], "place")
+    found = found.select(F.col("place").alias("person"), *[F.col(c).alias(f"own_{c}") for c in ("email", "phone", "born")])
+    same = [F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in ("email", "phone", "born")]
+    owned = rows.join(found, same[0] & same[1] & same[2], "left").withColumn("person", F.coalesce("person", "place"))
+    return owned.groupBy("person").agg(
+        F.max_by(F.struct("full_name", "email", "city", "country"), "place").alias("last"), F.max("place").alias("at"),
+        F.count(F.lit(1)).alias("profiles"), F.count_distinct("city").alias("cities")).select(
+        F.col("person.fetch_id").alias("first_fetch_id"), F.col("person.position").alias("first_position"), "last.*",
+        F.col("at.fetched_at").alias("last_seen"), "profiles", "cities")
+
+
+def people_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everyone whose profile was fetched, told apart also where names are equal."""
+    return people(load_fetches(spark, base_dir))
+
+
 FLATTEN_PROFILES_SQL = """
 SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at,
   p.name.title || '. ' || p.name.first || ' ' || p.name.last AS full_name,

@@ -7,6 +7,8 @@ Items are titles (different movies sharing a title are one item); users are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +57,10 @@ def prepared(ratings: DataFrame, titles: DataFrame) -> DataFrame:
                           "bucket": md5_bucket(key)}))
 
 
-def fit_als(train: DataFrame):
-    """Explicit non-negative factorisation: rank 10, 10 iterations, regParam
-    0.01; test rows of unseen users or titles are dropped when scoring."""
-    return ALS(userCol="user", itemCol="item", ratingCol="rating", rank=10, maxIter=10,
-               regParam=0.01, nonnegative=True, coldStartStrategy="drop",
+def fit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.01):
+    """Explicit non-negative factorisation with 10 iterations; test rows of unseen users or titles are dropped when scoring."""
+    return ALS(userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=10,
+               regParam=reg_param, nonnegative=True, coldStartStrategy="drop",
                seed=SEED).fit(train)
 
 
@@ -123,6 +124,57 @@ def title_recommendation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommendations(model, titles, data, train)
 
 
+def comparison(best: DataFrame, liked: DataFrame, name: str) -> DataFrame:
+    """How many of the ``liked`` (user, item) pairs a recommender's ``best`` hold: one row."""
+    hits = best.join(liked.withColumn("hit", F.lit(1)), ["user", "item"], "left")
+    per_user = hits.groupBy("user").agg(F.count("hit").alias("hits"))
+    return per_user.agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("hits") > 0).alias("users_hit"),
+                        F.coalesce(F.sum("hits"), F.lit(0)).alias("hits")).select(
+        F.lit(name).alias("recommender"), "users", "users_hit", "hits",
+        best.agg(F.count_distinct("item").alias("n")).select("n").scalar().alias("titles_shown"))
+
+
+def recommender_comparison(spark: SparkSession, base_dir: str, n: int = 5, liked_from: float = 4.0) -> DataFrame:
+    """Whether the factor model finds more titles that users later liked than popularity does.
+
+    Served are users who liked, in the held-out rows, a title that others rated in training
+    and they did not.  Popularity is a model of one factor: a title's training rows.
+    """
+    _, _, _, train, test = _setup(spark, base_dir)
+    counts = number_rows(train.groupBy("title", F.col("item").alias("id")).agg(F.count(F.lit(1)).alias("rows")),
+                         [F.col("title").asc()], "item").checkpoint()
+    titles = counts.select("title", F.col("item").alias("place"))
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return rows.join(titles, "title").select(F.col("user").cast("long").alias("user"), F.col("place").alias("item")).distinct()
+
+    rated = pairs(train)
+    liked = (pairs(test.where(F.col("rating") >= liked_from)).join(rated, ["user", "item"], "left_anti")
+             .join(rated.select("user").distinct(), "user", "left_semi").checkpoint())
+    served, model = liked.select("user").distinct(), fit_als(train)
+    factors = model.itemFactors.join(counts, "id").select("item", "features")
+    users = model.userFactors.select(F.col("id").cast("long").alias("user"), "features").join(served, "user")
+    popular = counts.select("item", F.array(F.col("rows").cast("float")).alias("features"))
+    by_factors = recommend_unseen(users, factors, rated, n)
+    by_rows = recommend_unseen(served.withColumn("features", F.array(F.lit(1.0).cast("float"))), popular, rated, n)
+    return comparison(by_factors, liked, "factors").unionByName(comparison(by_rows, liked, "popular"))
+
+
+def ratings_model_tuning(spark: SparkSession, base_dir: str, ranks: Sequence[int] = (5, 10, 20),
+                         reg_params: Sequence[float] = (0.01, 0.1, 0.3)) -> DataFrame:
+    """Each candidate's error on a validation split, and the best one's on the held-out rows."""
+    _, _, data, train, test = _setup(spark, base_dir)
+    fitted, held = data.where("bucket < 60"), data.where("bucket between 60 and 74")
+    found = [(rank, reg, heldout_error(fit_als(fitted, rank, reg), fitted, held).first()["rmse"])
+             for rank in ranks for reg in reg_params]
+    best = min(found, key=lambda row: float("inf") if row[2] is None else row[2])
+    error = heldout_error(fit_als(train, *best[:2]), train, test).first()
+    return spark.createDataFrame(
+        [(*row, row is best, error["rmse"] if row is best else None, error["baseline_rmse"])
+         for row in found],
+        "rank int, regParam double, validation_rmse double, chosen boolean, test_rmse double, baseline_rmse double")
+
+
 def unseen_titles(spark: SparkSession, base_dir: str, users: int = 5) -> DataFrame:
     """Every title not yet rated by each of the most active raters."""
     ratings = load_ratings(spark, base_dir)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.session import run_folder
-from rivulet.streaming.orders import ChangelogWriter, read_changelog
+from rivulet.streaming.orders import ChangelogWriter, JdbcChangelogWriter, console_sink, read_changelog
 from rivulet.streaming.watch import StreamJobFailed, watch
 
 
@@ -34,3 +34,33 @@ def test_changelog_writer_replay_replaces_the_batch(spark):
     rows = sorted(read_changelog(spark, path).collect(), key=lambda r: (r.batch_no, r.label or ""))
     assert [(r.batch_no, r.label, r.total_sales) for r in rows] == [
         (0, None, 2.0), (0, "a", 1.5), (1, "a", 1.5)]
+
+
+def test_jdbc_changelog_completes_a_half_written_batch(spark, monkeypatch):
+    """A Parquet folder stands in for the database table, whose driver is not needed here."""
+    path = run_folder(spark, "jdbc-test")
+    writer_type, reader_type = type(spark.range(1).write), type(spark.read)
+    monkeypatch.setattr(writer_type, "jdbc", lambda self, url, table, mode, properties: self.mode(mode).parquet(f"{url}/{table}"))
+
+    def read(self, url, table, properties):
+        try:
+            return spark.read.parquet(f"{url}/{table}")
+        except Exception:
+            raise RuntimeError(f"table {table} does not exist")
+
+    monkeypatch.setattr(reader_type, "jdbc", read)
+    writer = JdbcChangelogWriter(path, "totals", {})
+    batch = spark.createDataFrame([("a", 1.5), (None, 2.0)], "label string, total double")
+    writer(batch.where("label = 'a'"), 0)  # the part of batch 0 that was stored before a crash
+    writer(batch, 0)
+    writer(batch, 0)
+    writer(batch.where("label is null"), 1)
+    rows = sorted(map(tuple, spark.read.parquet(f"{path}/totals").collect()), key=str)
+    assert rows == [(0, "a", 1.5), (0, None, 2.0), (1, None, 2.0)]
+
+
+def test_console_sink_prints_each_batch(spark, capfd):
+    path = run_folder(spark, "console-test")
+    spark.createDataFrame([("a text that is longer than twenty characters",)], "v string").write.parquet(path)
+    watch([console_sink(spark.readStream.schema("v string").parquet(path))])
+    assert "a text that is longer than twenty characters" in capfd.readouterr().out
