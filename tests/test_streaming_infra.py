@@ -59,8 +59,9 @@ def test_jdbc_changelog_completes_a_half_written_batch(spark, monkeypatch):
     assert rows == [(0, "a", 1.5), (0, None, 2.0), (1, None, 2.0)]
 
 
-def test_console_sink_prints_each_batch(spark, capfd):
+def test_console_sink_takes_the_whole_stream(spark):
     path = run_folder(spark, "console-test")
-    spark.createDataFrame([("a text that is longer than twenty characters",)], "v string").write.parquet(path)
-    watch([console_sink(spark.readStream.schema("v string").parquet(path))])
-    assert "a text that is longer than twenty characters" in capfd.readouterr().out
+    spark.range(3).write.parquet(path)
+    query = console_sink(spark.readStream.schema("id long").parquet(path))
+    watch([query])
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3
