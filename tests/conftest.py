@@ -33,7 +33,7 @@ def spark():
                             extra={"spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None) and \
             not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rivulet-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-tests-"))
     yield session
     session.stop()
 
