@@ -41,20 +41,29 @@ def title_frequency_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return title_index(load_ratings(spark, base_dir))
 
 
-def user_id_int(col: str = "userId") -> F.Column:
-    """ALS needs 32-bit ids; fail the job rather than wrap a larger id."""
-    c = F.col(col)
-    return F.when(c.between(0, INT_MAX), c.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit("userId out of ALS id range: "), c.cast("string"))))
+def with_users(ratings: DataFrame) -> DataFrame:
+    """Adds ``user``, the 32-bit number by which the factor model knows a ``userId``.
+
+    Ids that all fit stay as they are; otherwise users are numbered in the order of their ids.
+    """
+    if ratings.where(~F.col("userId").between(0, INT_MAX)).isEmpty():
+        return ratings.withColumn("user", F.col("userId").cast("int"))
+    users = number_rows(ratings.select("userId").distinct(), [F.col("userId").asc()], "user")
+    return ratings.join(users.withColumn("user", F.col("user").cast("int")), "userId")
 
 
 def prepared(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Ratings with 32-bit user and item ids and their split bucket."""
     key = F.concat_ws(":", F.col("userId").cast("string"), F.col("movieId").cast("string"),
                       F.col("timestamp").cast("string"))
-    return (ratings.join(titles.select("title", "title_index"), "title")
-            .withColumns({"user": user_id_int(), "item": F.col("title_index").cast("int"),
-                          "bucket": md5_bucket(key)}))
+    return (with_users(ratings).join(titles.select("title", "title_index"), "title")
+            .withColumns({"item": F.col("title_index").cast("int"), "bucket": md5_bucket(key)}))
+
+
+def user_factors(model, rows: DataFrame) -> DataFrame:
+    """The factors of the users in ``rows``, under their own ids: user and features."""
+    users = rows.select("userId", F.col("user").alias("id")).distinct()
+    return model.userFactors.join(users, "id").select(F.col("userId").alias("user"), "features")
 
 
 def fit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.01):
@@ -100,11 +109,9 @@ def recommendations(model, titles: DataFrame, data: DataFrame, train: DataFrame,
     places = number_rows(titles.select("title", F.col("title_index").cast("int").alias("id")),
                          [F.col("title").asc()], "place")
     items = model.itemFactors.join(places, "id").select(F.col("place").alias("item"), "features")
-    users = model.userFactors.select(F.col("id").cast("long").alias("user"), "features").join(
-        train.select(F.col("user").cast("long")).distinct(), "user")
     rated = data.join(places, F.col("item") == F.col("id")).select(
-        F.col("user").cast("long").alias("user"), F.col("place").alias("item"))
-    best = recommend_unseen(users, items, rated, n)
+        F.col("userId").alias("user"), F.col("place").alias("item"))
+    best = recommend_unseen(user_factors(model, train), items, rated, n)
     return best.join(places, F.col("item") == F.col("place")).select(
         F.col("user").alias("userId"), "rank", "title", "score")
 
@@ -146,14 +153,14 @@ def recommender_comparison(spark: SparkSession, base_dir: str, n: int = 5, liked
     titles = counts.select("title", F.col("item").alias("place"))
 
     def pairs(rows: DataFrame) -> DataFrame:
-        return rows.join(titles, "title").select(F.col("user").cast("long").alias("user"), F.col("place").alias("item")).distinct()
+        return rows.join(titles, "title").select(F.col("userId").alias("user"), F.col("place").alias("item")).distinct()
 
     rated = pairs(train)
     liked = (pairs(test.where(F.col("rating") >= liked_from)).join(rated, ["user", "item"], "left_anti")
              .join(rated.select("user").distinct(), "user", "left_semi").checkpoint())
     served, model = liked.select("user").distinct(), fit_als(train)
     factors = model.itemFactors.join(counts, "id").select("item", "features")
-    users = model.userFactors.select(F.col("id").cast("long").alias("user"), "features").join(served, "user")
+    users = user_factors(model, train).join(served, "user")
     popular = counts.select("item", F.array(F.col("rows").cast("float")).alias("features"))
     by_factors = recommend_unseen(users, factors, rated, n)
     by_rows = recommend_unseen(served.withColumn("features", F.array(F.lit(1.0).cast("float"))), popular, rated, n)

@@ -6,6 +6,10 @@ import numpy as np
 import pytest
 
 from rivulet.ml.recommend import best_of, recommend_unseen
+from rivulet.plans import ratings
+from rivulet.sources.schemas import MOVIE_RATINGS
+
+FIRST_ID = 5_000_000_000
 
 
 def test_ties_at_the_cut_go_to_the_first():
@@ -27,3 +31,20 @@ def test_recommendations_match_a_full_sort(spark, block):
     want = {(u, rank + 1, i, scores[u, i]) for u in range(12) for rank, i in enumerate(
         sorted((i for i in range(40) if not seen[u, i]), key=lambda i: (-scores[u, i], i))[:5])}
     assert {tuple(row) for row in found.collect()} == want
+
+
+@pytest.fixture(scope="module")
+def long_ids(spark, tmp_path_factory):
+    """Made-up ratings by users whose ids need more than 32 bits."""
+    rng = np.random.default_rng(3)
+    rows = [(FIRST_ID + 10**9 * int(u), int(m), f"film {m:02}", float(rng.integers(1, 11)) / 2, 1_700_000_000 + int(m))
+            for u, m in zip(*np.nonzero(rng.random((30, 25)) < 0.6))]
+    base = str(tmp_path_factory.mktemp("long-ids"))
+    spark.createDataFrame(rows, MOVIE_RATINGS).write.parquet(f"{base}/movie_ratings.parquet")
+    return base, rows
+
+
+def test_heldout_error_with_ids_beyond_32_bits(spark, long_ids):
+    base, rows = long_ids
+    found = ratings.ratings_als_heldout(spark, base).first()
+    assert 0 < found.n_test < len(rows) and 0 < found.rmse
