@@ -48,3 +48,10 @@ def test_heldout_error_with_ids_beyond_32_bits(spark, long_ids):
     base, rows = long_ids
     found = ratings.ratings_als_heldout(spark, base).first()
     assert 0 < found.n_test < len(rows) and 0 < found.rmse
+
+
+def test_tuning_with_ids_beyond_32_bits(spark, long_ids):
+    base, _ = long_ids
+    found = ratings.ratings_model_tuning(spark, base, (2, 3), (0.1,)).collect()
+    assert len(found) == 2 and all(row.validation_rmse > 0 for row in found)
+    assert [row.test_rmse > 0 for row in found if row.chosen] == [True]
