@@ -55,3 +55,17 @@ def test_tuning_with_ids_beyond_32_bits(spark, long_ids):
     found = ratings.ratings_model_tuning(spark, base, (2, 3), (0.1,)).collect()
     assert len(found) == 2 and all(row.validation_rmse > 0 for row in found)
     assert [row.test_rmse > 0 for row in found if row.chosen] == [True]
+
+
+def check_recommendations(found, rows):
+    """Every user has five titles, or all unrated ones, under the user's own id."""
+    titles, rated = {row[2] for row in rows}, {(row[0], row[2]) for row in rows}
+    pairs = {(row.userId, row.title) for row in found}
+    assert len(pairs) == len(found) and not pairs & rated
+    for user in {row[0] for row in rows}:
+        assert sum(u == user for u, _ in pairs) == min(5, len(titles) - sum(u == user for u, _ in rated))
+
+
+def test_recommendations_keep_ids_beyond_32_bits(spark, long_ids):
+    base, rows = long_ids
+    check_recommendations(ratings.recommend_unseen_titles(spark, base).collect(), rows)
