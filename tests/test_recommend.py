@@ -69,3 +69,10 @@ def check_recommendations(found, rows):
 def test_recommendations_keep_ids_beyond_32_bits(spark, long_ids):
     base, rows = long_ids
     check_recommendations(ratings.recommend_unseen_titles(spark, base).collect(), rows)
+
+
+def test_comparison_serves_ids_beyond_32_bits(spark, long_ids):
+    base, _ = long_ids
+    found = {row.recommender: row for row in ratings.recommender_comparison(spark, base).collect()}
+    assert found["factors"].users == found["popular"].users > 0
+    assert found["factors"].hits > 0
