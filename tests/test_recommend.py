@@ -76,3 +76,8 @@ def test_comparison_serves_ids_beyond_32_bits(spark, long_ids):
     found = {row.recommender: row for row in ratings.recommender_comparison(spark, base).collect()}
     assert found["factors"].users == found["popular"].users > 0
     assert found["factors"].hits > 0
+
+
+def test_whole_job_keeps_ids_beyond_32_bits(spark, long_ids):
+    base, rows = long_ids
+    check_recommendations(ratings.title_recommendation_job(spark, base).collect(), rows)
