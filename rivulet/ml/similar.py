@@ -20,18 +20,16 @@ PART = 500
 def item_pairs(ratings: DataFrame) -> DataFrame:
     """The product and number of common ratings of each pair of items with a common user.
 
-    ``ratings`` has user, item (a number), rating and norm (of the item, passed on); pairs
-    are returned once, the smaller item first.
+    ``ratings`` has user, item (a number) and rating; pairs are returned once, the smaller
+    item first.
     """
     history = ratings.groupBy("user").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     dealt = ratings.join(history, "user")
-    one = dealt.select("user", F.pmod("item", "parts").alias("part"), "item", "rating", "norm")
+    one = dealt.select("user", F.pmod("item", "parts").alias("part"), "item", "rating")
     other = dealt.select("user", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                         F.col("item").alias("other"), F.col("rating").alias("other_rating"),
-                         F.col("norm").alias("other_norm"))
+                         F.col("item").alias("other"), F.col("rating").alias("other_rating"))
     return one.join(other, ["user", "part"]).where("item < other").groupBy("item", "other").agg(
-        F.sum(F.col("rating") * F.col("other_rating")).alias("product"), F.count(F.lit(1)).alias("common"),
-        F.max("norm").alias("norm"), F.max("other_norm").alias("other_norm"))
+        F.sum(F.col("rating") * F.col("other_rating")).alias("product"), F.count(F.lit(1)).alias("common"))
 
 
 def similar_items(ratings: DataFrame, user: str, item: str, rating: str, n: int = 10) -> DataFrame:
@@ -46,7 +44,10 @@ def similar_items(ratings: DataFrame, user: str, item: str, rating: str, n: int
                            F.col(rating).cast("double").alias("rating")).where("rating is not null and name is not null")
     items = number_rows(rated.groupBy("name").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm")),
                         [F.col("name").asc()], "item")
-    pairs = item_pairs(rated.join(items, "name").select("user", "item", "rating", "norm"))
+    pairs = item_pairs(rated.join(items, "name").select("user", "item", "rating"))
+    # Joined to the summed pairs, which are far fewer than the products.
+    pairs = pairs.join(items.select("item", "norm"), "item").join(
+        items.select(F.col("item").alias("other"), F.col("norm").alias("other_norm")), "other")
     cosine = F.coalesce(F.try_divide("product", F.sqrt(F.col("norm") * F.col("other_norm"))), F.lit(0.0))
     sides = [F.struct(F.col(a).alias("item"), F.col(b).alias("other")) for a, b in (("item", "other"), ("other", "item"))]
     both = pairs.select(F.round(cosine, 6).alias("similarity"), "common", F.explode(F.array(*sides)).alias("pair"))

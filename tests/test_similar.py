@@ -36,3 +36,11 @@ def test_a_busy_rater_is_dealt_to_many_parts(spark, monkeypatch):
         j = best[row["rank"] - 1]
         assert (row.other, row.common) == (f"item {j:02}", common[i, j]) and row.similarity == pytest.approx(cosine[i, j])
     assert similar.similar_items(data.limit(0), "who", "what", "stars").count() == 0
+
+
+def test_pairs_carry_only_what_is_summed(spark):
+    """Made-up ratings of three items by two users."""
+    rows = [(1, 0, 2.0), (1, 1, 3.0), (2, 0, 1.0), (2, 1, 4.0), (2, 2, 5.0)]
+    found = similar.item_pairs(spark.createDataFrame(rows, "user long, item long, rating double"))
+    assert found.columns == ["item", "other", "product", "common"]
+    assert {tuple(row) for row in found.collect()} == {(0, 1, 10.0, 2), (0, 2, 5.0, 1), (1, 2, 20.0, 1)}
