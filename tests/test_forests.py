@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rivulet.ml import forests
+from rivulet.ml import forests, models
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +51,16 @@ def test_one_part_scores_as_the_plain_forest(spark, rows):
     assert len(found) == 400 and found.index.is_unique
     for k, row in plain.iterrows():
         assert found.probability[k] == pytest.approx(row.probability[1]) and found.prediction[k] == row.prediction
+
+
+def test_boosting_fits_on_few_partitions(spark, rows, monkeypatch):
+    """Every partition sums up every node, so 400 rows belong in one."""
+    fit, seen = GBTClassifier.fit, []
+
+    def counted(self, data, params=None):
+        seen.append(data.rdd.getNumPartitions())
+        return fit(self, data, params)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counted)
+    found = models.tune_rounds(GBTClassifier(), {"maxDepth": [2]}, [1, 2], rows.repartition(8))
+    assert seen == [1] and [c["maxIter"] for c, _ in found] == [1, 2]
