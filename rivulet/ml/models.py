@@ -81,7 +81,9 @@ def kmeans(points: DataFrame, k: int, features: str = "features", runs: int = 3,
            max_iter: int = 200, seed: int = SEED):
     """Lloyd's k-means run to convergence from ``runs`` k-means|| starts; the
     run with the lowest within-cluster sum of squares is kept."""
-    best = None
+    # A selection of a persisted frame is not itself persisted, so that each fit keeps its
+    # vectors ready in memory instead of unpacking the frame in every iteration.
+    points, best = points.select(features), None
     for i in range(runs):
         model = KMeans(featuresCol=features, k=k, maxIter=max_iter, tol=0.0,
                        seed=seed + i).fit(points)

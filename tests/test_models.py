@@ -63,6 +63,19 @@ def test_kmeans_is_a_fixed_point(spark, data_dir):
     assert sorted(summary["size"]) == sorted(points.cluster.value_counts())
 
 
+def test_kmeans_keeps_its_vectors_ready(spark, data_dir, monkeypatch):
+    """A fit on a persisted frame would unpack it again in every iteration."""
+    from pyspark.ml.clustering import KMeans
+
+    from rivulet.ml import models
+    fit, levels = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda self, data: levels.append(data.storageLevel) or fit(self, data))
+    points = sessions.scaled_points(sessions.load_sessions(spark, data_dir))
+    with models.persisted(points):
+        assert models.kmeans(points, 2, features="scaled", runs=2).summary.trainingCost > 0
+    assert len(levels) == 2 and not any(level.useMemory or level.useDisk for level in levels)
+
+
 def _majority_share(frame):
     shares = frame["Survived"].value_counts(normalize=True)
     return shares.max()
