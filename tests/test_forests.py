@@ -53,6 +53,33 @@ def test_one_part_scores_as_the_plain_forest(spark, rows):
         assert found.probability[k] == pytest.approx(row.probability[1]) and found.prediction[k] == row.prediction
 
 
+def test_parts_of_one_tree_try_some_features_at_a_split(spark, monkeypatch):
+    """Only the first of nine numbers tells the label, so trees that always saw it would all agree."""
+    rng = np.random.default_rng(7)
+    x = rng.random((300, 9))
+    table = spark.createDataFrame([(k, v.tolist(), float(v[0] > 0.5)) for k, v in enumerate(x)],
+                                  "id int, x array<double>, label double")
+    table = table.select("id", array_to_vector(F.col("x")).alias("features"), "label").persist()
+    monkeypatch.setattr(forests, "PART_NODES", 1)
+    found = forests.forest_scores(RandomForestClassifier(), {"maxDepth": 1, "numTrees": 8}, table, table, ["label"])
+    assert found.where("label = 1").agg(F.avg("probability")).first()[0] < 0.9
+
+
+def test_later_parts_hold_as_many_trees_as_the_first_one_allows(spark, rows, monkeypatch):
+    grown, fit = [], RandomForestClassifier.fit
+
+    def counted(self, data, params=None):
+        model = fit(self, data, params)
+        grown.append((model.getNumTrees, model.totalNumNodes))
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted)
+    monkeypatch.setattr(forests, "PART_NODES", 800)
+    forests.forest_scores(RandomForestClassifier(), {"maxDepth": 20, "numTrees": 9}, rows, rows, ["id"])
+    assert grown[0][0] == 1 and sum(trees for trees, _ in grown) == 9
+    assert len(grown) <= 4 and max(nodes for _, nodes in grown) <= 800
+
+
 def test_boosting_fits_on_few_partitions(spark, rows, monkeypatch):
     """Every partition sums up every node, so 400 rows belong in one."""
     fit, seen = GBTClassifier.fit, []
