similar_titles: sum the pairs of some items in each task, not of all

Symptom: similar_titles spilled 1,035 MB to disk on 0.85 million ratings (the large input), many times its input.
Evidence: Users were dealt to tasks by hash, so each of 8 tasks kept sums for nearly all pairs of titles: up to 801 MB in a task and 58.6 million partial sums to shuffle.
Fix: Histories are copied to each part of 500 neighbouring titles that they touch and range-partitioned by part, so a task sums the pairs of few titles; more users give more tasks for a part, not more pairs in a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2193 -> 1632 s, shuffle 2.41 -> 1.54 GB, spill 0.19 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 156 -> 118 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 10321 -> 7976 s, shuffle 7.60 -> 7.10 GB, spill 1.22 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 508 -> 254 s, peak JVM execution memory of a task 1342 -> 369 MB; with hot keys, at 1 GB of input CPU 2008 -> 1423 s, shuffle 2.41 -> 1.55 GB, spill 0.19 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 137 -> 104 s, peak JVM execution memory of a task 940 -> 369 MB.

@@ -1,35 +1,51 @@
 """Items that the same users rated alike, by the exact cosine of their ratings.
 
-The cosines come from a sparse product of the rating table with itself: users join their
-own ratings, and products are summed for each pair of items, in each task first.  Ratings of
-someone with a long history are dealt to several parts, each joined with the whole history,
-so nobody's pairs fill one task.
+The cosines come from a sparse product of the rating table with itself: every history is
+paired with itself, and products are summed for each pair of items, in each task first.  A
+task pairs only some of the items with all others, so that its sums are few; it gets a copy of
+the histories that have those items.  Someone with a long history is dealt to many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import number_rows
 
-#: Ratings of one user that a task joins with the user's whole history.
+#: Neighbouring items whose pairs are summed together.
 PART = 500
 
 
+def part_of(item: Column) -> Column:
+    return F.floor(item / PART)
+
+
+def dealt_histories(ratings: DataFrame) -> DataFrame:
+    """Each user's history, once for each part of the items in it: part, user and history.
+
+    A copy has the items of its part and those after them.  Copies of one part lie together,
+    in as many partitions as they need.  Ratings without a user are left out.
+    """
+    histories = ratings.where("user is not null").groupBy("user").agg(
+        F.collect_list(F.struct("item", "rating")).alias("all"))
+    parts = F.array_distinct(F.transform("all", lambda rated: part_of(rated["item"])))
+    return histories.select("user", "all", F.explode(parts).alias("part")).select(
+        "part", "user", F.filter("all", lambda rated: part_of(rated["item"]) >= F.col("part")).alias("history")
+    ).repartitionByRange("part", "user")
+
+
 def item_pairs(ratings: DataFrame) -> DataFrame:
     """The product and number of common ratings of each pair of items with a common user.
 
     ``ratings`` has user, item (a number) and rating; pairs are returned once, the smaller
     item first.
     """
-    history = ratings.groupBy("user").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
-    dealt = ratings.join(history, "user")
-    one = dealt.select("user", F.pmod("item", "parts").alias("part"), "item", "rating")
-    other = dealt.select("user", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                         F.col("item").alias("other"), F.col("rating").alias("other_rating"))
-    return one.join(other, ["user", "part"]).where("item < other").groupBy("item", "other").agg(
-        F.sum(F.col("rating") * F.col("other_rating")).alias("product"), F.count(F.lit(1)).alias("common"))
+    firsts = dealt_histories(ratings).select("part", "history", F.explode("history").alias("one")).where(
+        part_of(F.col("one.item")) == F.col("part"))
+    pairs = firsts.select("one", F.explode("history").alias("two")).where("one.item < two.item")
+    return pairs.groupBy(F.col("one.item").alias("item"), F.col("two.item").alias("other")).agg(
+        F.sum(F.col("one.rating") * F.col("two.rating")).alias("product"), F.count(F.lit(1)).alias("common"))
 
 
 def similar_items(ratings: DataFrame, user: str, item: str, rating: str, n: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.ml import similar
 from rivulet.plans import ratings
@@ -44,3 +45,21 @@ def test_pairs_carry_only_what_is_summed(spark):
     found = similar.item_pairs(spark.createDataFrame(rows, "user long, item long, rating double"))
     assert found.columns == ["item", "other", "product", "common"]
     assert {tuple(row) for row in found.collect()} == {(0, 1, 10.0, 2), (0, 2, 5.0, 1), (1, 2, 20.0, 1)}
+
+
+def test_a_task_sums_pairs_of_neighbouring_items_only(spark, monkeypatch):
+    """Made-up ratings: 40 users rated the same 32 items."""
+    monkeypatch.setattr(similar, "PART", 8)
+    rows = spark.range(40 * 32).selectExpr("id div 32 as user", "id % 32 as item", "1.0D as rating")
+    dealt = similar.dealt_histories(rows)
+    found = dealt.select(F.spark_partition_id().alias("task"), "part", F.size("history").alias("n")).collect()
+    assert sorted((r.part, r.n) for r in found) == [(part, 32 - 8 * part) for part in range(4) for _ in range(40)]
+    held = {(r.task, r.part) for r in found}
+    assert len(held) < len({task for task, _ in held}) + 4
+
+
+def test_ratings_without_a_user_make_no_pairs_and_repeated_ones_count_again(spark):
+    """Made-up ratings."""
+    rows = [(None, 0, 2.0), (None, 1, 3.0), (1, 0, 2.0), (1, 0, 2.0), (1, 1, 3.0)]
+    found = similar.item_pairs(spark.createDataFrame(rows, "user long, item long, rating double"))
+    assert [tuple(row) for row in found.collect()] == [(0, 1, 12.0, 2)]
