profile_history: shuffle each record twice, not five times

Symptom: profile_history wrote 126 MB and read 165 MB of shuffle on 350,000 messages (the large input) of about 7 MB.
Evidence: Whole records were shuffled to drop copies, to sort them and for each running value; the folds also shuffled a value of every name, though only a partition's last name can go on in the next one, and versions were joined with themselves.
Fix: Copies are dropped where the sort has already put them together, folds hand on only each partition's last key, only first records carry their fields to the second fold, and a version's end comes from the same grouping as its start.
Effect: at 1 GB of input CPU 406 -> 433 s, shuffle 1.32 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 185 -> 143 MB; at 6 GB of input CPU 1100 -> 944 s, shuffle 7.96 -> 2.29 GB, spill 0.04 -> 0.00 GB, read 0.62 -> 1.06 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 427 -> 374 s, shuffle 1.32 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 185 -> 143 MB.

@@ -22,15 +22,19 @@ from rivulet.session import ensure_checkpoint_dir
 PARTITION_BITS = 33
 
 
-def sorted_partitions(df: DataFrame, order: Sequence[Column], at: str = "_at") -> DataFrame:
+def sorted_partitions(df: DataFrame, order: Sequence[Column], at: str = "_at", once: Sequence[str] = ()) -> DataFrame:
     """``df`` range-partitioned and sorted by ``order``, written to the checkpoint folder.
 
     ``at`` rises with the order; its bits above PARTITION_BITS are the partition's
-    number, the others count its rows from 0.
+    number, the others count its rows from 0.  Where ``once`` names the columns of ``order``,
+    one of the rows that are equal there is kept; they lie together, so that takes no shuffle.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return (df.repartitionByRange(*order).sortWithinPartitions(*order)
-            .withColumn(at, F.monotonically_increasing_id()).checkpoint())
+    dealt = df.repartitionByRange(*order)
+    if once:
+        # Grouped in the order of the sort, so that rows are sorted only once.
+        dealt = dealt.groupBy(*once).agg(*[F.first(name).alias(name) for name in df.columns if name not in once])
+    return dealt.sortWithinPartitions(*order).withColumn(at, F.monotonically_increasing_id()).checkpoint()
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], number: str = "number") -> DataFrame:
@@ -66,19 +70,25 @@ def folded_before(rows: DataFrame, value: str, fold: str, name: str, keys: Seque
     many partitions: each hands on one value for its last key, and those are broadcast.
     """
     aggregate, together = FOLDS[fold]
-    part = F.shiftright("_at", PARTITION_BITS)
+    columns, rows = rows.columns, rows.withColumn("_part", F.shiftright("_at", PARTITION_BITS))
     whole = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_at"))) if fold == "last" else aggregate(value)
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # Of a partition's keys only the first has earlier pieces, so this is one row for each.
-    handed = (rows.groupBy(part.alias("_part"), *keys).agg(whole.alias("_own"))
-              .withColumn("_earlier", aggregate("_own").over(earlier)).where("_earlier is not null")
-              .select("_part", "_earlier", *[F.col(key).alias(f"_of_{key}") for key in keys]))
-    same = part == F.col("_part")
+    same = F.col("_part") == F.col("_of_part")
     for key in keys:
         same = same & F.col(key).eqNullSafe(F.col(f"_of_{key}"))
-    inside = Window.partitionBy(part, *keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    ending = rows
+    if keys:
+        # Only a partition's last key can go on in the next one.
+        last = rows.groupBy(F.col("_part").alias("_of_part")).agg(F.max_by(F.struct(*keys), "_at").alias("_last"))
+        last = last.select("_of_part", *[F.col(f"_last.{key}").alias(f"_of_{key}") for key in keys])
+        ending = rows.join(F.broadcast(last), same, "left_semi")
+    until = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    handed = (ending.groupBy("_part", *keys).agg(whole.alias("_own"))
+              .select(F.lead("_part").over(Window.orderBy("_part")).alias("_of_part"),
+                      aggregate("_own").over(until).alias("_earlier"), *[F.col(key).alias(f"_of_{key}") for key in keys])
+              .where("_of_part is not null and _earlier is not null"))
+    inside = Window.partitionBy("_part", *keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("_inside", aggregate(value).over(inside)).join(F.broadcast(handed), same, "left").select(
-        *rows.columns, together(F.col("_earlier"), F.col("_inside")).alias(name))
+        *columns, together(F.col("_earlier"), F.col("_inside")).alias(name))
 
 
 def running_sums_desc(df: DataFrame, order_col: str, value_cols: Sequence[str],

@@ -15,7 +15,7 @@ from rivulet.sources.messages import landed_topic_stream, message_sink, message_
 from rivulet.sources.schemas import PROFILE_FETCHES, PROFILE_FIELDS
 from rivulet.sources.tables import read_table
 from rivulet.streaming import profiles as job
-from rivulet.streaming.archive import RECORD_KEY, TopicArchive
+from rivulet.streaming.archive import TopicArchive
 from rivulet.streaming.watch import watch
 
 PROFILE_TOPIC = "user-profiles"
@@ -131,29 +131,35 @@ def profile_versions(records: DataFrame) -> DataFrame:
 
     A version begins where any field differs from the record just before it (two nulls are
     equal), so going back to an earlier profile begins one and a repeat does not.
-    ``valid_to`` is when the next one began.  A name with very many records is spread over
-    many tasks.
+    ``valid_to`` is when the next one began.  Copies of a record count once.  A name with
+    very many records is spread over many tasks.
     """
     fields = [name for name in PROFILE_FIELDS if name != "full_name"]
-    named = records.where("full_name is not null").select(
-        "full_name", "timestamp", "partition", "offset", F.struct(*fields).alias("fields"))
-    order = [F.col(name).asc() for name in ("full_name", "timestamp", "partition", "offset")]
-    rows = folded_before(sorted_partitions(named, order), "fields", "last", "previous", ["full_name"])
-    begins = F.col("previous").isNull() | ~F.col("fields").eqNullSafe(F.col("previous"))
-    counted = folded_before(rows.withColumn("begins", begins.cast("int")), "begins", "sum", "begun", ["full_name"])
-    versions = counted.groupBy("full_name", (F.col("begun") + F.col("begins")).cast("int").alias("version")).agg(
-        F.any_value("fields").alias("fields"), F.min("timestamp").alias("valid_from"),
-        F.count(F.lit(1)).alias("records")).checkpoint()
-    following = versions.select("full_name", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return versions.join(following, ["full_name", "version"], "left").select(
+    place = ["full_name", "timestamp", *[name for name in ("partition", "offset", "topic") if name in records.columns]]
+    sent = sorted_partitions(records.select(*place, *fields), [F.col(name).asc() for name in place], once=place)
+    # Time and fields stay in one column, so that both folds read the same shuffle.
+    rows = sent.where("full_name is not null").select(
+        "full_name", "_at", F.struct("timestamp", F.struct(*fields).alias("fields")).alias("record"))
+    rows = folded_before(rows, "record", "last", "previous", ["full_name"])
+    begins = F.col("previous").isNull() | ~F.col("record.fields").eqNullSafe(F.col("previous.fields"))
+    # Only the first record of a version takes its fields along; the others are small to shuffle.
+    marked = rows.withColumns({"begins": begins.cast("int"), "at": F.col("record.timestamp"),
+                               "fields": F.when(begins, F.col("record.fields"))}).drop("record", "previous")
+    version = (F.col("begun") + F.col("begins")).cast("int")
+    # The first record also ends the version before.
+    counted = folded_before(marked, "begins", "sum", "begun", ["full_name"]).withColumn("own", version).withColumn(
+        "version", F.explode(F.when(F.col("begins") == 1, F.array("own", F.col("own") - 1)).otherwise(F.array("own"))))
+    own = F.col("own") == F.col("version")
+    return counted.where("version > 0").groupBy("full_name", "version").agg(
+        F.any_value(F.when(own, F.col("fields")), F.lit(True)).alias("fields"), F.min(F.when(own, F.col("at"))).alias("valid_from"),
+        F.min(F.when(~own, F.col("at"))).alias("valid_to"), F.count_if(own).alias("records")).select(
         "full_name", "version", "fields.*", "valid_from", "valid_to", "records")
 
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The history table of all profiles that the topic holds."""
     path = f"{run_folder(spark, 'profile-history')}/versions"
-    records = job.stream_profiles(read_table(spark, base_dir, "profile_messages")).dropDuplicates(RECORD_KEY)
-    profile_versions(records).write.parquet(path)
+    profile_versions(job.stream_profiles(read_table(spark, base_dir, "profile_messages"))).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -60,6 +60,17 @@ def test_versions_of_one_busy_name(spark):
     assert sum(r.records for r in found) == len(cities)
 
 
+def test_a_record_delivered_again_counts_once_in_a_history(spark):
+    """Made-up records of two topics; all are delivered twice, some have no name or no fields."""
+    rows = [("t", 0, "n", "a"), ("t", 1, "n", "a"), ("u", 1, "n", "a"), ("t", 2, None, "a"), ("t", 3, "n", None), ("t", 4, "", "a")]
+    table = spark.createDataFrame(rows * 2, "topic string, offset long, full_name string, city string").selectExpr(
+        "*", "0 partition", "timestamp_seconds(offset) timestamp", *[f"cast(null as {kind}) {name}" for name, kind in (
+            ("gender", "string"), ("location", "string"), ("country", "string"), ("postcode", "int"), ("latitude", "float"),
+            ("longitude", "float"), ("email", "string"))])
+    found = profiles.profile_versions(table.repartition(4)).collect()
+    assert sorted((r.full_name, r.version, r.city, r.records) for r in found) == [("", 1, "a", 1), ("n", 1, "a", 3), ("n", 2, None, 1)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_published_profiles_keep_each_names_order(spark, folder):
     base = os.path.join(data_root(), folder)

@@ -29,6 +29,13 @@ def test_folds_over_all_earlier_rows(spark, fold, keys):
     assert {r.k: r.before for r in found.collect()} == want
 
 
+def test_equal_rows_are_kept_once(spark):
+    table = spark.range(600).selectExpr("if(id % 3 = 0, null, id % 3) as key", "id % 50 as k", "id % 50 + 1 as value").repartition(4)
+    found = sorted_partitions(table, [F.col("key").asc(), F.col("k").asc()], once=["key", "k"])
+    assert sorted((r.key or 0, r.k, r.value) for r in found.collect()) == [(key, k, k + 1) for key in range(3) for k in range(50)]
+    assert found.columns == ["key", "k", "value", "_at"]
+
+
 def test_numbers_follow_the_order(spark):
     table = spark.range(1000).selectExpr("id", "id % 7 as seventh").repartition(5)
     found = number_rows(table, [F.col("seventh").desc(), F.col("id").asc()]).orderBy("number").collect()
