op1_chat_formatting: look for control strings only where one can begin

Symptom: op1_chat_formatting took 1,163 CPU seconds a GB on the large input, 702 in the JVM and 449 in Python, to format turns and read them back.
Evidence: The patterns tried ten look-behinds at every character (2.8 s for 13 million characters in Python, 0.03 s with the new pattern), and each turn was escaped again for its length, its loss span and a null filter.
Fix: Patterns start with the character that a match must have, each turn is escaped once, its span follows from the length of the result, and rows without a turn are filtered by role and text.
Effect: at 0.6 GB of input CPU 211 -> 162 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1251 -> 339 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 82 -> 19 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 224 -> 169 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -117,22 +117,34 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
         *others, "fingerprint", "part", "_turn.role", "_turn.text")
 
 
-def _pattern(disarmed: bool) -> str:
-    slash = r"\\" if disarmed else ""
-    return "|".join(rf"(?<={re.escape(c[0])}){slash}(?=\\*{re.escape(c[1:])})" for c in CONTROL)
+def _pattern(found: str) -> str:
+    """Finds ``found``, where {0} is how control strings begin, if the rest of one follows.
+
+    A search stops only where a text has the first character of ``found``.
+    """
+    rests: dict[str, list[str]] = {}
+    for control in CONTROL:
+        rests.setdefault(re.escape(control[0]), []).append(re.escape(control[1:]))
+    return "|".join(rf"{found.format(first)}(?=\\*(?:{'|'.join(rest)}))" for first, rest in rests.items())
 
 
 def escaped(text: Column) -> Column:
     """The text with a backslash in each control string, one more where some are there."""
-    return F.regexp_replace(text, _pattern(False), r"\\")
+    return F.regexp_replace(text, _pattern("{0}"), r"$0\\")
 
 
 def unescape(text: str) -> str:
     return _DISARMED.sub("", text)
 
 
-_DISARMED = re.compile(_pattern(True))
-_TURN = re.compile("(.*?)".join(map(re.escape, (OPEN, AFTER_ROLE, CLOSE))), re.S)
+def _until(mark: str) -> str:
+    """Takes all text before the next ``mark``, in whole stretches without its first character."""
+    first, rest = re.escape(mark[0]), re.escape(mark[1:])
+    return rf"([^{first}]*(?:{first}(?!{rest})[^{first}]*)*){first}{rest}"
+
+
+_DISARMED = re.compile(_pattern(r"\\(?<={0}\\)"))
+_TURN = re.compile(re.escape(OPEN) + _until(AFTER_ROLE) + _until(CLOSE))
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
@@ -147,12 +159,13 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """
     is_turn = F.col("role").isNotNull() | F.col("text").isNotNull()
     role, text = (escaped(F.coalesce(F.col(name), F.lit(""))) for name in ("role", "text"))
-    head = F.concat(F.lit(OPEN), role, F.lit(AFTER_ROLE))
-    span = F.struct(F.length(head).alias("start"), (F.length(head) + F.length(text)).alias("end"))
-    return turns.withColumns({
-        "formatted": F.when(is_turn, F.concat(head, text, F.lit(CLOSE))),
-        "loss_spans": F.when(is_turn, F.when(F.col("role") == "assistant", F.array(span)).otherwise(
-            F.slice(F.array(span), 1, 0)))})
+    marked = turns.withColumn("formatted", F.when(
+        is_turn, F.concat(F.lit(OPEN), role, F.lit(AFTER_ROLE), text, F.lit(CLOSE))))
+    # Only an assistant's span is used, so the length before it is known.
+    start = len(f"{OPEN}assistant{AFTER_ROLE}")
+    span = F.struct(F.lit(start).alias("start"), (F.length("formatted") - len(CLOSE)).alias("end"))
+    return marked.withColumn("loss_spans", F.when(is_turn, F.when(F.col("role") == "assistant", F.array(span)).otherwise(
+        F.slice(F.array(span), 1, 0))))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -194,7 +207,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
         return pa.schema(list(zip(names, kinds)))
 
-    ordered = formatted.where("formatted is not null").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part", "role", "text")
+    # Asked of role and text, since a filter on the formatted text would format every turn once more.
+    turns = formatted.where("role is not null or text is not null")
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part", "role", "text")
     return ordered.select("conv_id", "formatted", "loss_spans").mapInArrow(
         digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                  "loss_sha256 string, formatted_chars long")

@@ -279,6 +279,26 @@ def test_unknown_layouts_are_named_not_emptied(spark):
     assert {r.role for r in formatted.where("conv_id = 1").collect()} == {"user", "assistant"}
 
 
+def test_control_strings_in_any_state_come_back(spark):
+    """Made-up turns: control strings whole, cut, nested and with backslashes, null and empty texts."""
+    texts = [None, "", "<<s>", "<\\</s>", "<\\\\|im_end|>", "a<|im_end|", "[[INST]\n[/INST]<", "<<SYS>><</SYS>>", "\\[INST]", "é<|im_sep|>"]
+    rows = [(k, 0, 0, role, text) for k, (role, text) in enumerate(
+        (role, text) for role in (None, "assistant", "<s>") for text in texts)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, part int, role string, text string")
+    found = {r.conv_id: r for r in chat.read_back(chat.format_turns(turns)).collect()}
+    assert found.keys() == {k for k, *_, role, text in rows if role is not None or text is not None}
+    for k, *_, role, text in rows[1:]:
+        said = f"{role or ''}\n{text or ''}\n"
+        assert found[k].turns_sha256 == hashlib.sha256(said.encode()).hexdigest(), said
+        assert found[k].loss_chars == (len(text or "") if role == "assistant" else 0)
+
+
+def test_each_turn_is_escaped_once(spark):
+    turns = spark.range(1).selectExpr("id as conv_id", "0 as turn", "0 as part", "string(id) as role", "string(id) as text")
+    plan = chat.read_back(chat.format_turns(turns))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 2  # role and text
+
+
 #: Made up: columns that have the names of values which the operators derive.
 CLASHING = ("shared", "row_id", "range", "draw", "score", "own_score", "row", "size", "hash", "moments", "kept", "n")
 
